@@ -148,6 +148,17 @@ def collapse_events(relevant_rows: DataFrame) -> DataFrame:
     return finish(fold_partials(as_partials(coerce_measures(relevant_rows))))
 
 
+def merge_events(stored_partials: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    """Collapsed events after folding a batch of relevant feed rows into stored partials.
+
+    Means are over all underlying scores (never a mean of per-run means), mentions sum
+    over both, and first values follow (file_date, line_no) order across both.
+    """
+    batch = day_partials(batch_rows)
+    stored = stored_partials.select(*[f.name for f in PARTIAL_SCHEMA.fields])
+    return collapse_partials(stored.unionByName(batch))
+
+
 def weight_events(events: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
     """Collapsed events with the severity weight of their root code."""
     return events.withColumn(

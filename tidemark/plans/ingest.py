@@ -159,6 +159,15 @@ def backfill(spark: SparkSession, listing: DataFrame, lines: DataFrame, state: S
     return st.read_ledger(spark, state.ledger)
 
 
+def fold_batch(spark: SparkSession, store: str, batch_rows: DataFrame) -> DataFrame:
+    """Fold relevant feed rows into an event store as a new commit; returns its events.
+
+    The store keeps per-day partials, so later batches merge exactly.
+    """
+    st.write_store_commit(ev.day_partials(batch_rows), store)
+    return st.read_events(spark, store)
+
+
 def seed_state(feed: DataFrame, state: StatePaths, spec: IndexSpec = DEFAULT_SPEC) -> None:
     """Start a state from already-decoded feed history: its day partials and day volumes."""
     cid = st.write_store_commit(ev.day_partials(extract_events(feed, spec)), state.store)
