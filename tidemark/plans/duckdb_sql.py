@@ -59,7 +59,7 @@ def _lateness_where(days: int = 60) -> str:
     return f"date_diff('day', {_date('sqldate')}, file_date) BETWEEN 0 AND {days}"
 
 
-def _relevant_where(days: int = 60, counterparts=COUNTERPART_COUNTRIES) -> str:
+def relevant_where(days: int = 60, counterparts=COUNTERPART_COUNTRIES) -> str:
     return (f"{CODES_WHERE} AND {_dyad_where(counterparts)} AND {KEYWORDS_WHERE} "
             f"AND {_lateness_where(days)}")
 
@@ -69,7 +69,7 @@ def _first(col: str) -> str:
             f"FILTER (WHERE {col} IS NOT NULL) AS {col}")
 
 
-def _collapse_from(source: str) -> str:
+def collapsed_events_from(source: str) -> str:
     """Collapsed events of relevant rows held in ``source``."""
     return f"""
       SELECT {KEY},
@@ -97,7 +97,7 @@ def _index_ctes(by=(), severity=SEVERITY_BY_ROOT_CODE, days: int = 60,
     codes_fill = ", ".join(f"coalesce(m.code_{c}, 0) AS code_{c}" for c in CODES)
     part = f"PARTITION BY {', '.join(by)}" if by else ""
     events = events_source or f"""(
-      {_collapse_from(f"(SELECT * FROM feed_events WHERE {_relevant_where(days, counterparts)})")})"""
+      {collapsed_events_from(f"(SELECT * FROM feed_events WHERE {relevant_where(days, counterparts)})")})"""
     return f"""
     collapsed AS (SELECT * FROM {events}),
     scored AS (
@@ -222,21 +222,21 @@ FILTER_CODES_SQL = f"SELECT {FEED_COLUMNS} FROM feed_events WHERE {CODES_WHERE}"
 FILTER_DYAD_SQL = f"SELECT {FEED_COLUMNS} FROM feed_events WHERE {_dyad_where()}"
 FILTER_KEYWORDS_SQL = f"SELECT {FEED_COLUMNS} FROM feed_events WHERE {KEYWORDS_WHERE}"
 FILTER_LATENESS_SQL = f"SELECT {FEED_COLUMNS} FROM feed_events WHERE {_lateness_where()}"
-RELEVANT_ROWS_SQL = f"SELECT {FEED_COLUMNS} FROM feed_events WHERE {_relevant_where()}"
+RELEVANT_ROWS_SQL = f"SELECT {FEED_COLUMNS} FROM feed_events WHERE {relevant_where()}"
 
 FILTER_FUNNEL_SQL = f"""
 SELECT file_date, count(*) AS all_rows,
   count(*) FILTER (WHERE {CODES_WHERE}) AS after_codes,
   count(*) FILTER (WHERE {CODES_WHERE} AND {_dyad_where()}) AS after_dyad,
   count(*) FILTER (WHERE {CODES_WHERE} AND {_dyad_where()} AND {KEYWORDS_WHERE}) AS after_keywords,
-  count(*) FILTER (WHERE {_relevant_where()}) AS after_lateness
+  count(*) FILTER (WHERE {relevant_where()}) AS after_lateness
 FROM feed_events GROUP BY file_date"""
 
 COERCED_MEASURES_SQL = f"""
 SELECT file_date, line_no, {_num('goldstein')} AS goldstein,
        coalesce({_num('num_mentions')}, 1.0) AS num_mentions FROM feed_events"""
 
-COLLAPSED_EVENTS_SQL = _collapse_from(f"(SELECT * FROM feed_events WHERE {_relevant_where()})")
+COLLAPSED_EVENTS_SQL = collapsed_events_from(f"(SELECT * FROM feed_events WHERE {relevant_where()})")
 
 SCORED_EVENTS_SQL = f"""
 WITH c AS ({COLLAPSED_EVENTS_SQL})
@@ -404,7 +404,7 @@ SELECT CAST(unnest(generate_series(CAST(min(file_date) AS TIMESTAMP),
        AS date FROM feed_events"""
 
 
-def _classified(start: str, end: str, today: str) -> str:
+def classified_days(start: str, end: str, today: str) -> str:
     return f"""
     days AS (SELECT CAST(unnest(generate_series(TIMESTAMP '{start}', TIMESTAMP '{end}',
                                                 INTERVAL 1 DAY)) AS DATE) AS date),
@@ -419,7 +419,7 @@ def _classified(start: str, end: str, today: str) -> str:
               ON f.path = 'landing/events/' || strftime(d.date, '%Y%m%d') || '.export.CSV.zip')"""
 
 
-DAY_STATUS_SQL = f"WITH {_classified('2019-01-01', '2021-07-21', '2021-07-22')} SELECT date, status FROM cls"
+DAY_STATUS_SQL = f"WITH {classified_days('2019-01-01', '2021-07-21', '2021-07-22')} SELECT date, status FROM cls"
 
 ARRIVAL_DATES_SQL = r"""
 SELECT file_name, line_no,
@@ -441,7 +441,7 @@ def _field(pos: int, name: str) -> str:
     return f"(CASE WHEN {unq} = '' OR {unq} IN {_list(_MISSING)} THEN NULL ELSE {unq} END) AS {name}"
 
 
-def _parsed_from(source: str, keep: str) -> str:
+def parsed_lines_from(source: str, keep: str) -> str:
     fields = ", ".join(_field(p, n) for p, n in _POSITIONS)
     return f"""
     SELECT {keep}, {fields}
@@ -449,9 +449,9 @@ def _parsed_from(source: str, keep: str) -> str:
           WHERE line <> '')"""
 
 
-PARSED_LINES_SQL = _parsed_from("archive_lines", "file_name, line_no")
+PARSED_LINES_SQL = parsed_lines_from("archive_lines", "file_name, line_no")
 
-SCANNED_ARCHIVES_SQL = f"""WITH {_classified('2021-07-01', '2021-07-21', '2021-07-22')}
+SCANNED_ARCHIVES_SQL = f"""WITH {classified_days('2021-07-01', '2021-07-21', '2021-07-22')}
 SELECT c.date AS file_date, l.line_no, l.line, CAST(NULL AS VARCHAR) AS error
 FROM cls c JOIN archive_lines l ON l.file_name = regexp_extract(c.path, '([^/]*)$', 1)
 WHERE c.readable
@@ -467,7 +467,7 @@ SELECT (SELECT count(*) FROM vol) AS days_done,
        (SELECT count(*) FROM days WHERE date NOT IN (SELECT date FROM vol)) AS days_pending,
        (SELECT count(*) FROM c) AS events"""
 
-_LANDING = _classified("2021-07-01", "2021-07-21", "2021-07-22")
+_LANDING = classified_days("2021-07-01", "2021-07-21", "2021-07-22")
 
 COMMITTED_LANDING_DAYS_SQL = f"""WITH {_LANDING},
 blocked AS (SELECT min(date) AS b FROM cls WHERE status = 'not_published'),
@@ -484,7 +484,7 @@ ready AS (SELECT cls.* FROM cls, blocked WHERE (blocked.b IS NULL OR cls.date <
           AND cls.status = 'ok'),
 landed AS (SELECT r.date AS file_date, l.line_no, l.line FROM ready r
            JOIN archive_lines l ON l.file_name = regexp_extract(r.path, '([^/]*)$', 1)),
-parsed AS ({_parsed_from("landed", "file_date, line_no")}),
+parsed AS ({parsed_lines_from("landed", "file_date, line_no")}),
 all_rows AS (SELECT file_date, line_no, sqldate, a1_country, a2_country, event_code, root_code,
                     goldstein, num_mentions, action_geo, action_lat, action_long, source_url
              FROM parsed
@@ -495,7 +495,7 @@ all_rows AS (SELECT file_date, line_no, sqldate, a1_country, a2_country, event_c
 
 UPDATED_INDEX_SQL = f"WITH {_COMMITTED_LINES}, " + _index_ctes(
     volume_source="all_rows",
-    events_source="(" + _collapse_from(f"(SELECT * FROM all_rows WHERE {_relevant_where()})") + ")"
+    events_source="(" + collapsed_events_from(f"(SELECT * FROM all_rows WHERE {relevant_where()})") + ")"
 ) + " " + _index_select()
 
 QUERIES = {

@@ -62,10 +62,13 @@ def plan_days(spark: SparkSession, listing: DataFrame, ledger: DataFrame, start:
 def day_aggregate(feed: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
     """One pass over decoded feed rows giving both day volume and per-day event partials.
 
-    Relevant rows group by (arrival day, event key); all other rows of a day fall into
-    one group whose key is NULL, so ``n_rows`` summed per day is the day's volume and the
-    relevant groups are the store partials. The result is small: one row per stored
-    partial plus one per day.
+    Relevant rows group by (arrival day, event key); all other rows of a day have their
+    key masked to NULL and fall into one group, so ``n_rows`` summed per day is the day's
+    volume and the relevant groups are the store partials. A relevant row always has a
+    valid event date, so its key never equals the all-NULL key. Relevance is carried as
+    an aggregate (``_rel``) rather than a grouping key, so a filter on it stays above the
+    aggregation instead of being pushed into (and copying) the decode. The result is small:
+    one row per stored partial plus one per day.
     """
     coerced = ev.coerce_measures(feed).withColumn("_rel", relevance_predicate(spec))
     masked = coerced.select(
@@ -73,8 +76,8 @@ def day_aggregate(feed: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
         *[F.when(F.col("_rel"), F.col(c)).alias(c)
           for c in (*EVENT_KEY, "goldstein", "num_mentions", *ev.FIRST_VALUE_COLUMNS)])
     partials = ev.as_partials(masked, carry=("_rel",))
-    keys = ["file_date", "_rel", *EVENT_KEY]
-    return partials.groupBy(*keys).agg(
+    return partials.groupBy("file_date", *EVENT_KEY).agg(
+        F.max("_rel").alias("_rel"),
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("score_sum").alias("score_sum"),
         F.sum("score_n").alias("score_n"),

@@ -66,10 +66,9 @@ def stamp_arrival(lines: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame
 
 def _field(parts, position: int):
     raw = F.try_element_at(parts, F.lit(position + 1))
-    unquoted = F.when(raw.startswith('"'),
-                      F.regexp_replace(raw, r'^"([^"]*)"?', "$1")).otherwise(raw)
-    return F.when((unquoted == "") | unquoted.isin(list(MISSING_TOKENS)), F.lit(None)) \
-        .otherwise(unquoted)
+    # Regex is anchored at a leading quote, so other fields pass through unchanged.
+    unquoted = F.regexp_replace(raw, r'^"([^"]*)"?', "$1")
+    return F.when(~unquoted.isin(["", *MISSING_TOKENS]), unquoted)
 
 
 def parse_feed(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
