@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,11 +70,13 @@ def keyword_match(place: Column | str, url: Column | str, keywords: Iterable[str
     """True when lower-cased "place + space + url" (NULL read as empty) contains a keyword.
 
     Keywords are plain substrings, so no word boundary applies: 'whitsun' matches
-    'Whitsunday', while 'south china sea' does not match the slug 'south-china-sea'.
+    'Whitsunday', while 'south china sea' does not match the slug 'south-china-sea'. All
+    keywords go into one alternation of quoted literals, so the lower-cased text is built
+    once per row and scanned once.
     """
+    words = [k.lower() for k in keywords]
+    if not words:
+        return F.lit(False)
     text = F.lower(F.concat(F.coalesce(_col(place), F.lit("")), F.lit(" "),
                             F.coalesce(_col(url), F.lit(""))))
-    tests = [text.contains(k.lower()) for k in keywords]
-    if not tests:
-        return F.lit(False)
-    return reduce(lambda a, b: a | b, tests)
+    return text.rlike("|".join(f"\\Q{w}\\E" for w in words))

@@ -82,3 +82,26 @@ def filter_funnel(feed: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
         F.count_if(k).alias("after_keywords"),
         F.count_if(lat).alias("after_lateness"),
     )
+
+
+# Lag buckets of the lateness profile: (column, lowest lag, highest lag), in days.
+LAG_BUCKETS = (("same_day", 0, 0), ("days_1_2", 1, 2), ("days_3_7", 3, 7),
+               ("days_8_30", 8, 30), ("days_31_60", 31, 60))
+
+
+def lateness_profile(feed: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per archive month, relevant-but-for-lateness reports by how late their event date is.
+
+    Reports pass the code, dyad and keyword filters; each is counted in one bucket of
+    days between event date and archive day, in ``older`` beyond the last bucket, or in
+    ``future_or_invalid`` when the date is after the archive day or unreadable. Buckets
+    within the lateness bound sum to the rows the full filter keeps.
+    """
+    candidates = feed.where(codes_predicate(spec) & dyad_predicate(spec) & keywords_predicate(spec))
+    lag = F.datediff(F.col("file_date"), parse_yyyymmdd("sqldate"))
+    last = LAG_BUCKETS[-1][2]
+    return candidates.groupBy(F.trunc("file_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        *[F.count_if(lag.between(lo, hi)).alias(name) for name, lo, hi in LAG_BUCKETS],
+        F.count_if(lag > last).alias("older"),
+        F.count_if(lag.isNull() | (lag < 0)).alias("future_or_invalid"))

@@ -56,27 +56,24 @@ def monthly_aggregate(scored: DataFrame, spec: IndexSpec = DEFAULT_SPEC,
 def fill_empty_months(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the months missing between a series' first and last month, with zero totals.
 
-    The filler rows come from exploding each gap between consecutive months, so no spine
-    or join is needed; months outside a series' own span never appear. An empty month has
-    count and sums 0, a NULL mean score and zero code counts.
+    Each month row expands into itself plus the empty months up to the series' next
+    month (one window and one ``explode``), so the monthly frame is computed once and no
+    spine or join is needed; months outside a series' own span never appear. An empty
+    month has count and sums 0, a NULL mean score and zero code counts.
     """
-    nxt = F.lead("date").over(_ordered(by))
-    first_gap = F.add_months(F.col("date"), 1)
-    last_gap = F.add_months(nxt, -1)
-    gaps = (monthly
-            .select(*by, F.when(first_gap <= last_gap,
-                                F.sequence(first_gap, last_gap, F.expr("INTERVAL 1 MONTH")))
-                    .alias("gap"))
-            .select(*by, F.explode("gap").alias("date")))
-    fill = []
+    with_next = monthly.withColumn("_next", F.lead("date").over(_ordered(by)))
+    nxt = F.col("_next")
+    months = F.when(nxt.isNull(), F.array(F.col("date"))).otherwise(
+        F.sequence(F.col("date"), F.add_months(nxt, -1), F.expr("INTERVAL 1 MONTH")))
+    exploded = with_next.select("*", F.explode(months).alias("_month"))
+    real = F.col("_month") == F.col("date")
+    values = []
     for f in monthly.schema.fields:
         if f.name in by or f.name == "date":
             continue
-        if f.name == "avg_goldstein":
-            fill.append(F.lit(None).cast("double").alias(f.name))
-        else:
-            fill.append(F.lit(0).cast(f.dataType).alias(f.name))
-    return monthly.unionByName(gaps.select(*by, "date", *fill))
+        empty = F.lit(None) if f.name == "avg_goldstein" else F.lit(0)
+        values.append(F.when(real, F.col(f.name)).otherwise(empty.cast(f.dataType)).alias(f.name))
+    return exploded.select(*by, F.col("_month").alias("date"), *values)
 
 
 def resample_events(scored: DataFrame, spec: IndexSpec = DEFAULT_SPEC,

@@ -232,6 +232,19 @@ SELECT file_date, count(*) AS all_rows,
   count(*) FILTER (WHERE {relevant_where()}) AS after_lateness
 FROM feed_events GROUP BY file_date"""
 
+_LAG = f"date_diff('day', {_date('sqldate')}, file_date)"
+LATENESS_PROFILE_SQL = f"""
+SELECT CAST(date_trunc('month', file_date) AS DATE) AS month, count(*) AS reports,
+  count(*) FILTER (WHERE {_LAG} = 0) AS same_day,
+  count(*) FILTER (WHERE {_LAG} BETWEEN 1 AND 2) AS days_1_2,
+  count(*) FILTER (WHERE {_LAG} BETWEEN 3 AND 7) AS days_3_7,
+  count(*) FILTER (WHERE {_LAG} BETWEEN 8 AND 30) AS days_8_30,
+  count(*) FILTER (WHERE {_LAG} BETWEEN 31 AND 60) AS days_31_60,
+  count(*) FILTER (WHERE {_LAG} > 60) AS older,
+  count(*) FILTER (WHERE {_LAG} IS NULL OR {_LAG} < 0) AS future_or_invalid
+FROM feed_events WHERE {CODES_WHERE} AND {_dyad_where()} AND {KEYWORDS_WHERE}
+GROUP BY 1"""
+
 COERCED_MEASURES_SQL = f"""
 SELECT file_date, line_no, {_num('goldstein')} AS goldstein,
        coalesce({_num('num_mentions')}, 1.0) AS num_mentions FROM feed_events"""
@@ -355,6 +368,9 @@ DYAD_HEADLINE_SQL = ("WITH " + _index_ctes(by=("a1_country", "a2_country")) + ",
                      + _headline_select("idx", "2020-01-01", "2021-06-01",
                                         ("a1_country", "a2_country")))
 
+PLACE_HEADLINE_SQL = ("WITH " + _index_ctes(by=("action_geo",)) + ", "
+                      + _headline_select("idx", "2020-01-01", "2021-06-01", ("action_geo",)))
+
 CODE_BREAKDOWN_SQL = f"""WITH {_index_ctes()},
 r AS (SELECT * FROM idx WHERE date BETWEEN DATE '2020-01-01' AND DATE '2021-06-01')
 """ + " UNION ALL ".join(
@@ -541,6 +557,8 @@ QUERIES = {
     "latest_row": LATEST_MONTH_SQL,
     "headline": HEADLINE_SQL,
     "keyed_headline_by_dyad": DYAD_HEADLINE_SQL,
+    "keyed_headline_by_place": PLACE_HEADLINE_SQL,
+    "lateness_profile": LATENESS_PROFILE_SQL,
     "code_breakdown": CODE_BREAKDOWN_SQL,
     "reweight_index": REWEIGHTED_INDEX_SQL,
     "reweight_scenarios": WEIGHT_SCENARIOS_SQL,

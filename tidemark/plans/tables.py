@@ -104,6 +104,10 @@ def run_filter_funnel(spark: SparkSession, tables: str) -> DataFrame:
     return fl.filter_funnel(feed(spark, tables))
 
 
+def run_lateness_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return fl.lateness_profile(feed(spark, tables))
+
+
 def run_coerce_measures(spark: SparkSession, tables: str) -> DataFrame:
     return ev.coerce_measures(feed(spark, tables)).select(
         "file_date", "line_no", "goldstein", "num_mentions")
@@ -290,6 +294,12 @@ def run_keyed_headline_by_dyad(spark: SparkSession, tables: str, start: D = REVI
     return vw.headline(keyed, start, end, None, DEFAULT_SPEC, DYAD)
 
 
+def run_keyed_headline_by_place(spark: SparkSession, tables: str, start: D = REVIEW_START,
+                                end: D = REVIEW_END) -> DataFrame:
+    keyed = ix.keyed_index(collapsed(spark, tables), ledger(spark, tables), PLACE)
+    return vw.headline(keyed, start, end, None, DEFAULT_SPEC, PLACE)
+
+
 def run_reweight_scenarios(spark: SparkSession, tables: str) -> DataFrame:
     return sc.reweight_scenarios(monthly_index(spark, tables),
                                  read_table(spark, tables, "weight_sets"))
