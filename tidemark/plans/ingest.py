@@ -62,25 +62,35 @@ def plan_days(spark: SparkSession, listing: DataFrame, ledger: DataFrame, start:
 def day_aggregate(feed: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
     """One pass over decoded feed rows giving both day volume and per-day event partials.
 
-    Relevant rows group by (arrival day, event key); all other rows of a day have their
-    key masked to NULL and fall into one group, so ``n_rows`` summed per day is the day's
-    volume and the relevant groups are the store partials. A relevant row always has a
-    valid event date, so its key never equals the all-NULL key. Relevance is carried as
-    an aggregate (``_rel``) rather than a grouping key, so a filter on it stays above the
-    aggregation instead of being pushed into (and copying) the decode. The result is small:
-    one row per stored partial plus one per day.
+    Every field of an irrelevant row is masked to NULL, so a first hash aggregation keyed
+    by the whole masked row reduces all of a day's other rows to one counted row per
+    task, with no sort and no wide buffers; relevant rows keep their ``line_no`` and so
+    stay distinct (exact repeats merge, with their count). Only that small result reaches
+    the sort-based fold of first values. ``n_rows`` summed per day is the day's volume and
+    the relevant groups are the store partials. A relevant row always has a valid event
+    date, so its key never equals the all-NULL key of the rest. Relevance is carried as an
+    aggregate (``_rel``), so a filter on it stays above the aggregation instead of being
+    pushed into the decode.
     """
     coerced = ev.coerce_measures(feed).withColumn("_rel", relevance_predicate(spec))
+    fields = (*EVENT_KEY, "goldstein", "num_mentions", *ev.FIRST_VALUE_COLUMNS)
     masked = coerced.select(
-        "file_date", "line_no", "_rel",
-        *[F.when(F.col("_rel"), F.col(c)).alias(c)
-          for c in (*EVENT_KEY, "goldstein", "num_mentions", *ev.FIRST_VALUE_COLUMNS)])
-    partials = ev.as_partials(masked, carry=("_rel",))
+        "file_date", "_rel",
+        F.when(F.col("_rel"), F.col("line_no")).alias("line_no"),
+        *[F.when(F.col("_rel"), F.col(c)).alias(c) for c in fields])
+    counted = masked.groupBy(*masked.columns).agg(F.count(F.lit(1)).alias("_n"))
+    n, g = F.col("_n"), F.col("goldstein")
+    weighted = counted.select(
+        "file_date", "_rel", "_n", "line_no", *EVENT_KEY, *ev.FIRST_VALUE_COLUMNS,
+        (g * n).alias("goldstein"),
+        F.when(g.isNotNull(), n).otherwise(F.lit(0)).alias("_scored"),
+        (F.col("num_mentions") * n).alias("num_mentions"))
+    partials = ev.as_partials(weighted, carry=("_rel", "_n", "_scored"))
     return partials.groupBy("file_date", *EVENT_KEY).agg(
         F.max("_rel").alias("_rel"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("_n").alias("n_rows"),
         F.sum("score_sum").alias("score_sum"),
-        F.sum("score_n").alias("score_n"),
+        F.sum("_scored").alias("score_n"),
         F.sum("mentions").alias("mentions"),
         *[F.min(f"first_{c}").alias(f"first_{c}") for c in ev.FIRST_VALUE_COLUMNS],
         F.min("first_seen").alias("first_seen"))

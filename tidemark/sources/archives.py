@@ -101,11 +101,12 @@ def scan_archives(days: DataFrame, listing: DataFrame, lines: DataFrame,
 
     A readable archive gives all its lines (empty ones included) with a NULL error. A
     present but unreadable archive gives one row with NULL line and error 'unreadable'.
-    The per-day archive list is one row per day, so Spark broadcasts it to the line scan.
+    The archive list holds at most one row per requested day, a size the calendar bounds,
+    so it is broadcast to the line scan and the lines never shuffle.
     """
     found = archive_for_days(days, listing, spec)
     ok = found.where(F.col("readable")).select(F.col("date").alias("file_date"), "file_name")
-    read = (lines.join(ok, "file_name", "inner")
+    read = (lines.join(F.broadcast(ok), "file_name", "inner")
             .select("file_date", "line_no", "line", F.lit(None).cast("string").alias("error")))
     bad = found.where(~F.col("readable")).select(
         F.col("date").alias("file_date"), F.lit(None).cast("long").alias("line_no"),
