@@ -201,3 +201,32 @@ def test_zip_archives_decode_whole_or_not_at_all(spark, tmp_path):
     assert len(by_file["20210702.export.CSV.zip"]) == 1
     bad = by_file["20210703.export.CSV.zip"]
     assert len(bad) == 1 and bad[0]["error"] == "unreadable" and bad[0]["line"] is None
+
+
+def test_landing_listing_and_ingest_from_zips(spark, tmp_path):
+    # Made-up landing folder: two readable days, one corrupt day, one stray file.
+    landing_dir = tmp_path / "landing"
+    landing_dir.mkdir()
+    fields = [""] * 58
+    fields[1], fields[7], fields[17], fields[26], fields[28] = "20210701", "CHN", "PHL", "190", "19"
+    fields[30], fields[31], fields[50] = "-10", "2", "Spratly Islands"
+    line = "\t".join(fields)
+    other = "\t".join(["9", "20210702"] + [""] * 56)
+    (landing_dir / "20210701.export.CSV.zip").write_bytes(
+        _zip([("20210701.export.CSV", f"{line}\n{line}\n{other}\n")]))
+    (landing_dir / "20210702.export.CSV.zip").write_bytes(
+        _zip([("20210702.export.CSV", f"{other}\n\n")]))
+    (landing_dir / "20210703.export.CSV.zip").write_bytes(b"PK broken")
+    (landing_dir / "index.html").write_bytes(b"<html></html>")
+    listing = ar.list_landing(spark, str(landing_dir), "landing/events/")
+    members = {r["path"]: r["members"] for r in listing.collect()}
+    assert members["landing/events/20210701.export.CSV.zip"] == ["20210701.export.CSV"]
+    assert members["landing/events/20210703.export.CSV.zip"] is None
+
+    lines = ar.read_zip_archives(spark, str(landing_dir))
+    state = ing.StatePaths(str(tmp_path / "state"))
+    ledger = ing.ingest_increment(spark, listing, lines, state, D(2021, 7, 1), D(2021, 7, 5))
+    got = {r["date"].day: (r["total_events"], r["status"]) for r in ledger.collect()}
+    assert got == {1: (3, "ok"), 2: (1, "ok"), 3: (0, "missing")}
+    events = st.read_events(spark, state.store, state.ledger).collect()
+    assert len(events) == 1 and events[0]["num_mentions"] == 4.0

@@ -165,3 +165,42 @@ def read_zip_archives(spark, folder: str, spec: IndexSpec = DEFAULT_SPEC) -> Dat
     decoded = raw.mapInArrow(_unzip_first_member,
                              "path string, line_no long, line string, error string")
     return decoded.select(file_name_of("path").alias("file_name"), "line_no", "line", "error")
+
+
+def _zip_members(batches):
+    """Arrow batches of binary files to their zip entry names (NULL when unreadable)."""
+    import io
+    import zipfile
+
+    import pyarrow as pa
+
+    for batch in batches:
+        members = []
+        for content in batch.column("content").to_pylist():
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    members.append(zf.namelist())
+            except Exception:
+                members.append(None)
+        yield pa.record_batch(
+            [batch.column("path"), batch.column("length"), batch.column("modificationTime"),
+             pa.array(members, type=pa.list_(pa.string()))],
+            names=["path", "size_bytes", "modified_at", "members"])
+
+
+def list_landing(spark, folder: str, prefix: str | None = None) -> DataFrame:
+    """The landing folder's listing: path, size, landing time and zip entry names.
+
+    ``path`` is made relative by cutting everything up to ``prefix`` (for instance
+    ``landing/events/``) so it compares with the landing paths of days; entry names are
+    NULL for files that do not open as zips. Each file is read once, in its own task.
+    """
+    raw = (spark.read.format("binaryFile").load(folder)
+           .select("path", "length", "modificationTime", "content"))
+    listed = raw.mapInArrow(
+        _zip_members,
+        "path string, size_bytes long, modified_at timestamp, members array<string>")
+    if prefix:
+        listed = listed.withColumn(
+            "path", F.concat(F.lit(prefix), F.regexp_extract("path", r"([^/]*)$", 1)))
+    return listed
