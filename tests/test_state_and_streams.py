@@ -17,6 +17,7 @@ from tidemark.plans import tables
 from tidemark.sources import archives as ar
 from tidemark.sources import state as st
 from tidemark.streaming import feed_stream as fs
+from tidemark.streaming import landing_stream as ls
 
 D = dt.date
 START, TODAY = D(2021, 7, 1), D(2021, 7, 22)
@@ -92,8 +93,8 @@ class Stop(Exception):
 def test_stopped_backfill_resumes_without_double_counting(spark, medium, tmp_path):
     listing, lines = landing(spark, medium)
     end = TODAY - dt.timedelta(days=1)
-    reference = ing.StatePaths(str(tmp_path / "reference"))
-    ing.backfill(spark, listing, lines, reference, START, end, TODAY, 5)
+    uninterrupted = ing.StatePaths(str(tmp_path / "uninterrupted"))
+    ing.backfill(spark, listing, lines, uninterrupted, START, end, TODAY, 5)
 
     state = ing.StatePaths(str(tmp_path / "stopped"))
 
@@ -105,15 +106,15 @@ def test_stopped_backfill_resumes_without_double_counting(spark, medium, tmp_pat
         ing.backfill(spark, listing, lines, state, START, end, TODAY, 5, after_chunk=stop_after_second)
     assert st.read_ledger(spark, state.ledger).count() == 10
     ing.backfill(spark, listing, lines, state, START, end, TODAY, 5)
-    assert same_rows(st.read_ledger(spark, reference.ledger), st.read_ledger(spark, state.ledger))
-    assert same_rows(st.read_events(spark, reference.store, reference.ledger),
+    assert same_rows(st.read_ledger(spark, uninterrupted.ledger), st.read_ledger(spark, state.ledger))
+    assert same_rows(st.read_events(spark, uninterrupted.store, uninterrupted.ledger),
                      st.read_events(spark, state.store, state.ledger))
 
 
 def test_store_written_without_ledger_commit_is_replayed_once(spark, medium, tmp_path):
     listing, lines = landing(spark, medium)
-    reference = ing.StatePaths(str(tmp_path / "reference"))
-    ing.ingest_increment(spark, listing, lines, reference, START, TODAY)
+    uninterrupted = ing.StatePaths(str(tmp_path / "uninterrupted"))
+    ing.ingest_increment(spark, listing, lines, uninterrupted, START, TODAY)
 
     state = ing.StatePaths(str(tmp_path / "crashed"))
     ing.backfill(spark, listing, lines, state, START, D(2021, 7, 4), TODAY, None)
@@ -125,7 +126,7 @@ def test_store_written_without_ledger_commit_is_replayed_once(spark, medium, tmp
         *[f.name for f in ev.PARTIAL_SCHEMA.fields])
     st.write_store_commit(orphan, state.store)
     ing.ingest_increment(spark, listing, lines, state, START, TODAY)
-    assert same_rows(st.read_events(spark, reference.store, reference.ledger),
+    assert same_rows(st.read_events(spark, uninterrupted.store, uninterrupted.ledger),
                      st.read_events(spark, state.store, state.ledger))
 
 
@@ -230,3 +231,43 @@ def test_landing_listing_and_ingest_from_zips(spark, tmp_path):
     assert got == {1: (3, "ok"), 2: (1, "ok"), 3: (0, "missing")}
     events = st.read_events(spark, state.store, state.ledger).collect()
     assert len(events) == 1 and events[0]["num_mentions"] == 4.0
+
+
+def test_zip_landing_stream_restarts_and_matches_batch_ingest(spark, tmp_path):
+    # Made-up archives landing over two stream runs; the third day arrives later.
+    landing_dir = tmp_path / "landing"
+    landing_dir.mkdir()
+    fields = [""] * 58
+    fields[7], fields[17], fields[26], fields[28] = "CHN", "VNM", "190", "19"
+    fields[30], fields[50] = "-8", "Paracel Islands"
+
+    def land(day: int, copies: int):
+        f = list(fields)
+        f[1] = f"202107{day:02d}"
+        text = "\n".join(["\t".join(f)] * copies) + "\n"
+        (landing_dir / f"202107{day:02d}.export.CSV.zip").write_bytes(
+            _zip([(f"202107{day:02d}.export.CSV", text)]))
+
+    land(1, 2)
+    land(2, 1)
+    state = ing.StatePaths(str(tmp_path / "state"))
+    checkpoint = str(tmp_path / "checkpoint")
+    ls.start_zip_landing_ingest(spark, str(landing_dir), state, D(2021, 7, 1), D(2021, 7, 4),
+                                checkpoint).awaitTermination()
+    assert {r["date"].day for r in st.read_ledger(spark, state.ledger).collect()} == {1, 2}
+    today = D(2021, 7, 9)
+    land(3, 3)
+    land(5, 1)
+    ls.start_zip_landing_ingest(spark, str(landing_dir), state, D(2021, 7, 1), today,
+                                checkpoint).awaitTermination()
+    got = {r["date"].day: (r["total_events"], r["status"])
+           for r in st.read_ledger(spark, state.ledger).collect()}
+    assert got == {1: (2, "ok"), 2: (1, "ok"), 3: (3, "ok"), 4: (0, "missing"), 5: (1, "ok")}
+
+    batch = ing.StatePaths(str(tmp_path / "batch"))
+    listing = ar.list_landing(spark, str(landing_dir), "landing/events/")
+    ing.ingest_increment(spark, listing, ar.read_zip_archives(spark, str(landing_dir)), batch,
+                         D(2021, 7, 1), today)
+    assert same_rows(st.read_events(spark, state.store, state.ledger),
+                     st.read_events(spark, batch.store, batch.ledger))
+    assert st.read_index(spark, state.index).count() == 1

@@ -150,6 +150,16 @@ def _unzip_first_member(batches):
                                   schema=out_schema)
 
 
+def lines_from_files(files: DataFrame) -> DataFrame:
+    """(file_name, line_no, line, error) rows from binary files (``path``, ``content``).
+
+    Works on a batch read or a streaming micro-batch of the ``binaryFile`` source.
+    """
+    decoded = files.select("path", "content").mapInArrow(
+        _unzip_first_member, "path string, line_no long, line string, error string")
+    return decoded.select(file_name_of("path").alias("file_name"), "line_no", "line", "error")
+
+
 def read_zip_archives(spark, folder: str, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
     """Decode landed zip archives into (file_name, line_no, line, error) rows.
 
@@ -160,11 +170,8 @@ def read_zip_archives(spark, folder: str, spec: IndexSpec = DEFAULT_SPEC) -> Dat
     """
     raw = (spark.read.format("binaryFile")
            .option("pathGlobFilter", "*" + spec.archive_suffix)
-           .load(folder)
-           .select("path", "content"))
-    decoded = raw.mapInArrow(_unzip_first_member,
-                             "path string, line_no long, line string, error string")
-    return decoded.select(file_name_of("path").alias("file_name"), "line_no", "line", "error")
+           .load(folder))
+    return lines_from_files(raw)
 
 
 def _zip_members(batches):
@@ -188,19 +195,22 @@ def _zip_members(batches):
             names=["path", "size_bytes", "modified_at", "members"])
 
 
-def list_landing(spark, folder: str, prefix: str | None = None) -> DataFrame:
-    """The landing folder's listing: path, size, landing time and zip entry names.
+def listing_from_files(files: DataFrame, prefix: str | None = None) -> DataFrame:
+    """Listing rows (path, size, landing time, zip entry names) from binary files.
 
-    ``path`` is made relative by cutting everything up to ``prefix`` (for instance
-    ``landing/events/``) so it compares with the landing paths of days; entry names are
-    NULL for files that do not open as zips. Each file is read once, in its own task.
+    ``path`` is made relative by keeping only the file name after ``prefix`` (for
+    instance ``landing/events/``) so it compares with the landing paths of days; entry
+    names are NULL for files that do not open as zips.
     """
-    raw = (spark.read.format("binaryFile").load(folder)
-           .select("path", "length", "modificationTime", "content"))
-    listed = raw.mapInArrow(
+    listed = files.select("path", "length", "modificationTime", "content").mapInArrow(
         _zip_members,
         "path string, size_bytes long, modified_at timestamp, members array<string>")
     if prefix:
         listed = listed.withColumn(
             "path", F.concat(F.lit(prefix), F.regexp_extract("path", r"([^/]*)$", 1)))
     return listed
+
+
+def list_landing(spark, folder: str, prefix: str | None = None) -> DataFrame:
+    """The landing folder's listing; each file is read once, in its own task."""
+    return listing_from_files(spark.read.format("binaryFile").load(folder), prefix)

@@ -1,6 +1,7 @@
-"""The daily ingest as a stream over the landing folder's listing.
+"""The daily ingest as a stream over the landing folder.
 
-Each micro-batch carries newly listed archives. The batch records them, then plans its
+Each micro-batch carries newly landed archives (as listing rows, or as the zip files
+themselves). The batch records them, then plans its
 days from the ledger (not from the batch's rows): a stream never sees an absent file,
 and a day held back behind a not-yet-published day must be taken at a later arrival.
 Every batch then runs the incremental ingest and republishes the index. Both steps are
@@ -14,8 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark import StorageLevel
+
 from tidemark.plans.ingest import StatePaths, ingest_increment, refresh_index
-from tidemark.sources.archives import LISTING_SCHEMA
+from tidemark.sources.archives import LISTING_SCHEMA, lines_from_files, listing_from_files
 from tidemark.spec import DEFAULT_SPEC, IndexSpec
 
 
@@ -63,3 +66,63 @@ def start_stream_ingest(spark: SparkSession, listing_stream: DataFrame, lines: D
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 minutes")
     return writer.start()
+
+
+LINES_SCHEMA = "file_name string, line_no long, line string, error string"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def staged_lines_path(state: StatePaths) -> str:
+    return f"{state.root}/lines"
+
+
+def read_staged_lines(spark: SparkSession, state: StatePaths) -> DataFrame:
+    """Unpacked lines of every archive the stream has delivered, partitioned by file name.
+
+    The ingest joins them with the broadcast list of ready archives on ``file_name``, so
+    dynamic partition pruning reads only the ready archives' folders.
+    """
+    try:
+        return (spark.read.schema(LINES_SCHEMA).parquet(staged_lines_path(state))
+                .select("file_name", "line_no", "line", "error"))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], LINES_SCHEMA)
+        raise
+
+
+def start_zip_landing_ingest(spark: SparkSession, landing: str, state: StatePaths,
+                             start: dt.date, today: dt.date, checkpoint: str,
+                             prefix: str | None = None, spec: IndexSpec = DEFAULT_SPEC,
+                             max_files_per_trigger: int | None = None,
+                             available_now: bool = True) -> StreamingQuery:
+    """Start ingesting zip archives as they land in ``landing``.
+
+    Each batch unpacks its new files once: their listing rows go to the arrivals folder
+    and their lines to the staged lines (both under folders named by batch id, rewritten
+    whole on a replay); then the batch runs the incremental ingest and republishes the
+    index, planning from the ledger as ``start_stream_ingest`` does.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(landing)
+    pfx = prefix if prefix is not None else spec.landing_folder
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (listing_from_files(batch, pfx).write.mode("overwrite")
+             .parquet(f"{arrivals_path(state)}/batch_id={batch_id}"))
+            (lines_from_files(batch).write.mode("overwrite").partitionBy("file_name")
+             .parquet(f"{staged_lines_path(state)}/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+        ingest_increment(spark, read_arrivals(spark, state), read_staged_lines(spark, state),
+                         state, start, today, spec)
+        refresh_index(spark, state, spec)
+
+    writer = files.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="10 minutes")
+    return writer.start()
