@@ -313,6 +313,7 @@ DYAD_INDEX_SQL = "WITH " + _index_ctes(by=("a1_country", "a2_country")) + " " +
     ("a1_country", "a2_country"))
 
 PLACE_INDEX_SQL = "WITH " + _index_ctes(by=("action_geo",)) + " " + _index_select(("action_geo",))
+ROOT_CODE_INDEX_SQL = "WITH " + _index_ctes(by=("root_code",)) + " " + _index_select(("root_code",))
 
 # --------------------------------------------------------------------------- index views
 
@@ -412,6 +413,15 @@ SELECT set_id, date, index_value, index_smooth, category FROM scen"""
 SCENARIO_HEADLINES_SQL = f"WITH {_scenario_ctes()}, " + _headline_select(
     "scen", "2020-01-01", "2021-06-01", ("set_id",))
 
+SCENARIO_BAND_AGREEMENT_SQL = f"""WITH {_scenario_ctes()}
+SELECT s.set_id, count(i.category) AS months,
+       count(*) FILTER (WHERE s.category = i.category) AS agreeing_months,
+       CASE WHEN count(i.category) > 0
+            THEN CAST(count(*) FILTER (WHERE s.category = i.category) AS DOUBLE) / count(i.category)
+       END AS agreement
+FROM scen s JOIN idx i ON s.date = i.date
+GROUP BY s.set_id"""
+
 # --------------------------------------------------------------------------- days and archives
 
 FEED_DAY_SPAN_SQL = """
@@ -546,6 +556,7 @@ QUERIES = {
     "publish_index": MONTHLY_INDEX_SQL,
     "keyed_index_by_dyad": DYAD_INDEX_SQL,
     "keyed_index_by_place": PLACE_INDEX_SQL,
+    "keyed_index_by_code": ROOT_CODE_INDEX_SQL,
     "filter_range": INDEX_IN_RANGE_SQL,
     "smooth_components": COMPONENTS_SMOOTHED_IN_RANGE_SQL,
     "latest_change": LATEST_CHANGE_SQL,
@@ -563,6 +574,7 @@ QUERIES = {
     "reweight_index": REWEIGHTED_INDEX_SQL,
     "reweight_scenarios": WEIGHT_SCENARIOS_SQL,
     "scenario_headlines": SCENARIO_HEADLINES_SQL,
+    "scenario_band_agreement": SCENARIO_BAND_AGREEMENT_SQL,
     "calendar_spine": FEED_DAY_SPAN_SQL,
     "classify_days": DAY_STATUS_SQL,
     "stamp_arrival": ARRIVAL_DATES_SQL,

@@ -9,6 +9,8 @@ smoothing and bands are windows partitioned by ``set_id``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +33,18 @@ def normalised_weight_sets(weight_sets: DataFrame) -> DataFrame:
                               scale(wg).alias("wg"))
 
 
-def scenario_index(index: DataFrame, weight_sets: DataFrame,
-                   spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per (set_id, month): index value, full-history smoothing and bands for that set."""
+def scenario_index(index: DataFrame, weight_sets: DataFrame, spec: IndexSpec = DEFAULT_SPEC,
+                   carry: Sequence[str] = ()) -> DataFrame:
+    """Per (set_id, month): index value, full-history smoothing and bands for that set.
+
+    ``carry`` names further index columns to keep on every scenario month.
+    """
+    carried = (*_CARRIED, *carry)
     months = index.agg(
-        F.collect_list(F.struct(*[F.col(c).alias(c) for c in _CARRIED])).alias("m")).scalar()
+        F.collect_list(F.struct(*[F.col(c).alias(c) for c in carried])).alias("m")).scalar()
     fanned = (normalised_weight_sets(weight_sets)
               .select("set_id", "ws", "wc", "wg", F.explode(months).alias("_m"))
-              .select("set_id", "ws", "wc", "wg", *[F.col(f"_m.{c}").alias(c) for c in _CARRIED]))
+              .select("set_id", "ws", "wc", "wg", *[F.col(f"_m.{c}").alias(c) for c in carried]))
     valued = fanned.withColumn(
         "index_value",
         F.col("ws") * F.col("idx_weighted") + F.col("wc") * F.col("idx_count")
@@ -61,3 +67,23 @@ def scenario_headlines(index: DataFrame, weight_sets: DataFrame, start, end,
     by = ("set_id",)
     scen = scenario_index(index, weight_sets, spec)
     return vw.summarise(vw.with_change(scen, start, by), start, end, spec, by)
+
+
+def band_agreement(index: DataFrame, weight_sets: DataFrame,
+                   spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per weight set, how often its bands agree with the default weights' bands.
+
+    ``months`` counts the months the default weights band (months with an index value),
+    ``agreeing_months`` those of them the set puts in the same band, and ``agreement`` is
+    their ratio (NULL for a series with no banded month). The default band rides along
+    with each scenario month, so the comparison needs no join.
+    """
+    scen = scenario_index(index.withColumnRenamed("category", "default_category"), weight_sets,
+                          spec, carry=("default_category",))
+    same = F.col("category") == F.col("default_category")
+    counts = scen.groupBy("set_id").agg(
+        F.count("default_category").alias("months"),
+        F.count(F.when(same, F.lit(1))).alias("agreeing_months"))
+    return counts.withColumn(
+        "agreement",
+        F.when(F.col("months") > 0, F.col("agreeing_months") / F.col("months")))

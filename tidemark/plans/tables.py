@@ -278,6 +278,7 @@ def run_reweight_index(spark: SparkSession, tables: str,
 
 DYAD = ("a1_country", "a2_country")
 PLACE = ("action_geo",)
+CODE = ("root_code",)
 
 
 def run_keyed_index_by_dyad(spark: SparkSession, tables: str) -> DataFrame:
@@ -288,6 +289,10 @@ def run_keyed_index_by_place(spark: SparkSession, tables: str) -> DataFrame:
     return ix.keyed_index(collapsed(spark, tables), ledger(spark, tables), PLACE)
 
 
+def run_keyed_index_by_code(spark: SparkSession, tables: str) -> DataFrame:
+    return ix.keyed_index(collapsed(spark, tables), ledger(spark, tables), CODE)
+
+
 def run_keyed_headline_by_dyad(spark: SparkSession, tables: str, start: D = REVIEW_START,
                                end: D = REVIEW_END) -> DataFrame:
     keyed = ix.keyed_index(collapsed(spark, tables), ledger(spark, tables), DYAD)
@@ -305,6 +310,10 @@ def run_reweight_scenarios(spark: SparkSession, tables: str) -> DataFrame:
                                  read_table(spark, tables, "weight_sets"))
 
 
+def run_scenario_band_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    return sc.band_agreement(monthly_index(spark, tables), read_table(spark, tables, "weight_sets"))
+
+
 def run_scenario_headlines(spark: SparkSession, tables: str, start: D = REVIEW_START,
                            end: D = REVIEW_END) -> DataFrame:
     return sc.scenario_headlines(monthly_index(spark, tables),
