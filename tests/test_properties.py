@@ -131,3 +131,24 @@ def test_month_fill_has_no_gaps(spark, small):
     months = [r["date"] for r in sr.resample_events(scored).orderBy("date").collect()]
     for a, b in zip(months, months[1:]):
         assert (b.year * 12 + b.month) - (a.year * 12 + a.month) == 1
+
+
+def test_default_weights_agree_with_themselves_and_code_series_sum_to_index(spark, medium):
+    index = tables.monthly_index(spark, medium).cache()
+    # Made-up weight sets: the defaults, the defaults scaled, and one far from them.
+    sets = spark.createDataFrame(
+        [(1, 0.5, 0.3, 0.2), (2, 5.0, 3.0, 2.0), (3, 0.0, 0.0, 1.0)],
+        "set_id long, w_severity double, w_count double, w_goldstein double")
+    got = {r["set_id"]: r for r in sc.band_agreement(index, sets).collect()}
+    banded = index.where(F.col("category").isNotNull()).count()
+    for set_id in (1, 2):
+        assert (got[set_id]["months"], got[set_id]["agreeing_months"]) == (banded, banded)
+        assert got[set_id]["agreement"] == 1.0
+    assert got[3]["months"] == banded and 0 <= got[3]["agreeing_months"] <= banded
+
+    by_code = ix.keyed_index(tables.collapsed(spark, medium), tables.ledger(spark, medium),
+                             ("root_code",))
+    per_month = by_code.groupBy("date").agg(F.sum("conflict_events").alias("n"))
+    joined = index.join(per_month, "date", "left").select(
+        "date", "conflict_events", F.coalesce("n", F.lit(0)).alias("n"))
+    assert joined.where(F.col("conflict_events") != F.col("n")).count() == 0

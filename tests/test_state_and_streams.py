@@ -204,6 +204,20 @@ def test_zip_archives_decode_whole_or_not_at_all(spark, tmp_path):
     assert len(bad) == 1 and bad[0]["error"] == "unreadable" and bad[0]["line"] is None
 
 
+def test_big_zip_archive_keeps_every_line_in_order(spark, tmp_path):
+    # Made-up archive longer than one decoder batch, with an empty line and no final newline.
+    n = 150_001
+    text = "\n".join("" if i == 70_000 else f"row{i}\tx" for i in range(1, n + 1))
+    (tmp_path / "20210701.export.CSV.zip").write_bytes(_zip([("20210701.export.CSV", text)]))
+    rows = ar.read_zip_archives(spark, str(tmp_path)).select("line_no", "line")
+    assert rows.count() == n
+    bad = rows.where(
+        F.col("line") != F.when(F.col("line_no") == 70_000, F.lit("")).otherwise(
+            F.concat(F.lit("row"), F.col("line_no").cast("string"), F.lit("\tx"))))
+    assert bad.count() == 0
+    assert rows.agg(F.countDistinct("line_no")).first()[0] == n
+
+
 def test_landing_listing_and_ingest_from_zips(spark, tmp_path):
     # Made-up landing folder: two readable days, one corrupt day, one stray file.
     landing_dir = tmp_path / "landing"

@@ -120,6 +120,10 @@ def decode_day_lines(scanned: DataFrame) -> DataFrame:
     return parse_feed(ok, keep=("file_date", "line_no"))
 
 
+# Lines per Arrow batch sent back from the decoder; keeps batches small for big archives.
+_LINES_PER_BATCH = 65536
+
+
 def _unzip_first_member(batches):
     """Arrow batches of (path, content) to (path, line_no, line, members, error) rows."""
     import io
@@ -143,11 +147,15 @@ def _unzip_first_member(batches):
                 yield pa.record_batch([[path], [None], [None], ["unreadable"]], schema=out_schema)
                 continue
             lines = text.split("\n")
+            del text
             if lines and lines[-1] == "":
                 lines.pop()
-            n = len(lines)
-            yield pa.record_batch([[path] * n, list(range(1, n + 1)), lines, [None] * n],
-                                  schema=out_schema)
+            for lo in range(0, len(lines), _LINES_PER_BATCH):
+                chunk = lines[lo:lo + _LINES_PER_BATCH]
+                n = len(chunk)
+                yield pa.record_batch(
+                    [[path] * n, list(range(lo + 1, lo + n + 1)), chunk, [None] * n],
+                    schema=out_schema)
 
 
 def lines_from_files(files: DataFrame) -> DataFrame:
