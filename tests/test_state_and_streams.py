@@ -285,3 +285,33 @@ def test_zip_landing_stream_restarts_and_matches_batch_ingest(spark, tmp_path):
     assert same_rows(st.read_events(spark, state.store, state.ledger),
                      st.read_events(spark, batch.store, batch.ledger))
     assert st.read_index(spark, state.index).count() == 1
+
+
+def test_landing_stream_moves_today_per_batch(spark, tmp_path):
+    # Made-up archives for three days, landing one per batch on consecutive days.
+    landing_dir = tmp_path / "landing"
+    landing_dir.mkdir()
+    fields = [""] * 58
+    fields[7], fields[17], fields[26], fields[28] = "CHN", "PHL", "190", "19"
+    fields[30], fields[50] = "-9", "Scarborough Shoal"
+    for day in (1, 2, 3):
+        f = list(fields)
+        f[1] = f"202107{day:02d}"
+        path = landing_dir / f"202107{day:02d}.export.CSV.zip"
+        path.write_bytes(_zip([(f"202107{day:02d}.export.CSV", "\t".join(f) + "\n")]))
+        os.utime(path, (1_600_000_000 + day * 100, 1_600_000_000 + day * 100))
+    state = ing.StatePaths(str(tmp_path / "state"))
+    seen = []
+
+    def today():
+        days = {r["date"].day for r in st.read_ledger(spark, state.ledger).collect()}
+        seen.append(days)
+        return D(2021, 7, 2 + len(seen) - 1)
+
+    ls.start_zip_landing_ingest(spark, str(landing_dir), state, D(2021, 7, 1), today,
+                                str(tmp_path / "checkpoint"), max_files_per_trigger=1
+                                ).awaitTermination()
+    assert seen == [set(), {1}, {2, 1}]
+    got = {r["date"].day: r["status"] for r in st.read_ledger(spark, state.ledger).collect()}
+    assert got == {1: "ok", 2: "ok", 3: "ok"}
+    assert [r["conflict_events"] for r in st.read_index(spark, state.index).collect()] == [3]

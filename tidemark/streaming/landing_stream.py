@@ -6,22 +6,41 @@ days from the ledger (not from the batch's rows): a stream never sees an absent
 and a day held back behind a not-yet-published day must be taken at a later arrival.
 Every batch then runs the incremental ingest and republishes the index. Both steps are
 idempotent, so a batch replayed after a restart changes nothing.
+
+"Today" is read when each batch starts (a fixed date, a callable, or by default the
+current UTC date), so a stream left running on a processing-time trigger moves its
+window forward day by day and takes a held-back day once a later batch finds it ready.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pyspark import StorageLevel
-
 from tidemark.plans.ingest import StatePaths, ingest_increment, refresh_index
 from tidemark.sources.archives import LISTING_SCHEMA, lines_from_files, listing_from_files
 from tidemark.spec import DEFAULT_SPEC, IndexSpec
 
 
+Today = dt.date | Callable[[], dt.date] | None
+
+
+def today_of(today: Today) -> dt.date:
+    """The processing day: a fixed date, the value of a callable, or the current UTC date."""
+    if today is None:
+        return dt.datetime.now(dt.timezone.utc).date()
+    return today() if callable(today) else today
+
+
+def _trigger(writer, available_now: bool, interval: str):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=interval)
+
+
 def read_listing_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Listing rows of landed archives, as a stream of Parquet files in ``folder``."""
@@ -47,9 +66,9 @@ def read_arrivals(spark: SparkSession, state: StatePaths) -> DataFrame:
 
 
 def start_stream_ingest(spark: SparkSession, listing_stream: DataFrame, lines: DataFrame,
-                        state: StatePaths, start: dt.date, today: dt.date, checkpoint: str,
-                        spec: IndexSpec = DEFAULT_SPEC,
-                        available_now: bool = True) -> StreamingQuery:
+                        state: StatePaths, start: dt.date, today: Today, checkpoint: str,
+                        spec: IndexSpec = DEFAULT_SPEC, available_now: bool = True,
+                        interval: str = "10 minutes") -> StreamingQuery:
     """Start ingesting newly landed archives; the index is republished after each batch.
 
     ``lines`` holds the unpacked lines of landed archives (``file_name``, ``line_no``,
@@ -58,14 +77,12 @@ def start_stream_ingest(spark: SparkSession, listing_stream: DataFrame, lines: D
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{arrivals_path(state)}/batch_id={batch_id}")
         listing = read_arrivals(spark, state)
-        ingest_increment(spark, listing, lines, state, start, today, spec)
+        ingest_increment(spark, listing, lines, state, start, today_of(today), spec)
         refresh_index(spark, state, spec)
 
     writer = (listing_stream.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="10 minutes")
-    return writer.start()
+    return _trigger(writer, available_now, interval).start()
 
 
 LINES_SCHEMA = "file_name string, line_no long, line string, error string"
@@ -92,10 +109,11 @@ def read_staged_lines(spark: SparkSession, state: StatePaths) -> DataFrame:
 
 
 def start_zip_landing_ingest(spark: SparkSession, landing: str, state: StatePaths,
-                             start: dt.date, today: dt.date, checkpoint: str,
+                             start: dt.date, today: Today, checkpoint: str,
                              prefix: str | None = None, spec: IndexSpec = DEFAULT_SPEC,
                              max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True,
+                             interval: str = "10 minutes") -> StreamingQuery:
     """Start ingesting zip archives as they land in ``landing``.
 
     Each batch unpacks its new files once: their listing rows go to the arrivals folder
@@ -119,10 +137,8 @@ def start_zip_landing_ingest(spark: SparkSession, landing: str, state: StatePath
         finally:
             batch.unpersist()
         ingest_increment(spark, read_arrivals(spark, state), read_staged_lines(spark, state),
-                         state, start, today, spec)
+                         state, start, today_of(today), spec)
         refresh_index(spark, state, spec)
 
     writer = files.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="10 minutes")
-    return writer.start()
+    return _trigger(writer, available_now, interval).start()
