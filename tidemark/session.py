@@ -60,6 +60,9 @@ def shared_root(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="tidemark-")
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.getCheckpointDir():
+        # A setting made on the running session still has to reach ``checkpoint()``.
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
