@@ -315,3 +315,33 @@ def test_landing_stream_moves_today_per_batch(spark, tmp_path):
     got = {r["date"].day: r["status"] for r in st.read_ledger(spark, state.ledger).collect()}
     assert got == {1: "ok", 2: "ok", 3: "ok"}
     assert [r["conflict_events"] for r in st.read_index(spark, state.index).collect()] == [3]
+
+
+def test_empty_archive_is_missing_at_once_and_blocks_nothing(spark, tmp_path):
+    # Made-up landing: day 1 is an empty (corrupt) archive, day 2 a good one, both recent.
+    landing_dir = tmp_path / "landing"
+    landing_dir.mkdir()
+    fields = [""] * 58
+    fields[1], fields[7], fields[17], fields[26], fields[28] = "20210702", "CHN", "JPN", "190", "19"
+    fields[30], fields[50] = "-7", "Senkaku Islands"
+    (landing_dir / "20210701.export.CSV.zip").write_bytes(b"")
+    (landing_dir / "20210702.export.CSV.zip").write_bytes(
+        _zip([("20210702.export.CSV", "\t".join(fields) + "\n")]))
+    listing = ar.list_landing(spark, str(landing_dir), "landing/events/")
+    sizes = {r["path"]: r["size_bytes"] for r in listing.collect()}
+    assert sorted(sizes) == ["landing/events/20210701.export.CSV.zip",
+                             "landing/events/20210702.export.CSV.zip"]
+    assert sizes["landing/events/20210701.export.CSV.zip"] == 0
+    state = ing.StatePaths(str(tmp_path / "state"))
+    ing.ingest_increment(spark, listing, ar.read_zip_archives(spark, str(landing_dir)), state,
+                         D(2021, 7, 1), D(2021, 7, 3))
+    got = {r["date"].day: (r["total_events"], r["status"])
+           for r in st.read_ledger(spark, state.ledger).collect()}
+    assert got == {1: (0, "missing"), 2: (1, "ok")}
+
+    # The stream lists the empty archive too, in every batch, without repeating its day.
+    streamed = ing.StatePaths(str(tmp_path / "streamed"))
+    ls.start_zip_landing_ingest(spark, str(landing_dir), streamed, D(2021, 7, 1), D(2021, 7, 3),
+                                str(tmp_path / "checkpoint"), max_files_per_trigger=1
+                                ).awaitTermination()
+    assert same_rows(st.read_ledger(spark, streamed.ledger), st.read_ledger(spark, state.ledger))

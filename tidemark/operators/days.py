@@ -54,11 +54,16 @@ def day_archive_path(date: str = "date", spec: IndexSpec = DEFAULT_SPEC):
 
 
 def readable_archive(listing: DataFrame) -> DataFrame:
-    """The listing with ``readable``: non-empty file whose entry list is known and non-empty."""
+    """(path, readable) per listed path: a non-empty file whose entry list is known and non-empty.
+
+    A path listed more than once (a file seen again by a later listing) counts as its
+    latest listing row, so joins on ``path`` never repeat a day.
+    """
     members = F.col("members")
-    return listing.withColumn(
-        "readable",
-        (F.col("size_bytes") > 0) & members.isNotNull() & (F.size(members) > 0))
+    readable = (F.col("size_bytes") > 0) & members.isNotNull() & (F.size(members) > 0)
+    latest = F.max_by(F.coalesce(readable, F.lit(False)),
+                      F.struct(F.col("modified_at"), readable))
+    return listing.groupBy("path").agg(latest.alias("readable"))
 
 
 def classify_days(days: DataFrame, listing: DataFrame, today: dt.date,

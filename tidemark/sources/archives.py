@@ -219,6 +219,34 @@ def listing_from_files(files: DataFrame, prefix: str | None = None) -> DataFrame
     return listed
 
 
+def empty_files(spark, folder: str, prefix: str | None = None) -> DataFrame:
+    """Listing rows of the folder's zero-byte files, which file sources skip when reading.
+
+    An empty archive is a corrupt one, so it must be listed (and its day recorded as
+    missing) rather than look not yet published. The folder's file statuses come from the
+    session's Hadoop file system; only names, sizes and times are read, one entry per
+    landed file. Names starting with ``_`` or ``.`` are skipped, as file sources do.
+    """
+    import datetime as dt
+
+    sc = spark.sparkContext
+    root = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    rows = []
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            if not status.isFile() or status.getLen() != 0:
+                continue
+            path = status.getPath()
+            name = path.getName()
+            if name.startswith(("_", ".")):
+                continue
+            landed = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+            rows.append((f"{prefix}{name}" if prefix else path.toString(), 0, landed, None))
+    return spark.createDataFrame(rows, LISTING_SCHEMA)
+
+
 def list_landing(spark, folder: str, prefix: str | None = None) -> DataFrame:
-    """The landing folder's listing; each file is read once, in its own task."""
-    return listing_from_files(spark.read.format("binaryFile").load(folder), prefix)
+    """The landing folder's listing, empty files included; each file is read once, in its own task."""
+    listed = listing_from_files(spark.read.format("binaryFile").load(folder), prefix)
+    return listed.unionByName(empty_files(spark, folder, prefix))

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.ingest import StatePaths, ingest_increment, refresh_index
-from tidemark.sources.archives import LISTING_SCHEMA, lines_from_files, listing_from_files
+from tidemark.sources.archives import (LISTING_SCHEMA, empty_files, lines_from_files,
+                                       listing_from_files)
 from tidemark.spec import DEFAULT_SPEC, IndexSpec
 
 
@@ -130,8 +131,9 @@ def start_zip_landing_ingest(spark: SparkSession, landing: str, state: StatePath
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            (listing_from_files(batch, pfx).write.mode("overwrite")
-             .parquet(f"{arrivals_path(state)}/batch_id={batch_id}"))
+            # The file stream skips empty files; they are listed with every batch.
+            (listing_from_files(batch, pfx).unionByName(empty_files(spark, landing, pfx))
+             .write.mode("overwrite").parquet(f"{arrivals_path(state)}/batch_id={batch_id}"))
             (lines_from_files(batch).write.mode("overwrite").partitionBy("file_name")
              .parquet(f"{staged_lines_path(state)}/batch_id={batch_id}"))
         finally:
