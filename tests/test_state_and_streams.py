@@ -61,6 +61,35 @@ def test_store_ledger_and_index_round_trips(spark, small, tmp_path):
     assert dates == sorted(dates)
 
 
+def test_keyed_index_publishes_in_series_order_across_files(spark, medium, tmp_path):
+    from tidemark.plans import index as ix
+
+    by = ("a1_country", "a2_country")
+    keyed = ix.keyed_index(tables.collapsed(spark, medium), tables.ledger(spark, medium), by)
+    path = tmp_path / "keyed"
+    # Small tables fit one partition after coalescing; without it the write spans files,
+    # as a large keyed index does.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        st.publish_index(keyed, str(path), by)
+    finally:
+        spark.conf.set(key, before)
+    back = st.read_index(spark, str(path), by=by)
+    assert back.schema == st.index_schema(by=by)
+    assert same_rows(back.select(*by, "date", "conflict_events", "category"),
+                     keyed.select(*by, "date", "conflict_events", "category"))
+    files = sorted(p for p in path.iterdir() if p.name.endswith(".csv"))
+    assert len(files) > 1
+    seen = []
+    for f in files:
+        lines = f.read_text().splitlines()
+        assert lines[0].startswith("a1_country,a2_country,date,")
+        seen += [tuple(line.split(",")[:3]) for line in lines[1:]]
+    assert len(seen) == keyed.count() and seen == sorted(seen)
+
+
 def test_ingest_rerun_changes_nothing(spark, medium, tmp_path):
     listing, lines = landing(spark, medium)
     state = ing.StatePaths(str(tmp_path / "state"))

@@ -146,12 +146,15 @@ def index_schema(spec: IndexSpec = DEFAULT_SPEC, by: Sequence[str] = ()) -> T.St
 
 
 def publish_index(index: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Write the index as one CSV file with header, rows in date order, replacing any old one.
+    """Write the index as CSV with header, rows in (series, date) order, replacing any old one.
 
-    The index holds one row per series and month, so one writer task is enough.
+    A single series holds one row per month, a size the calendar bounds, so it is one file
+    written by one task. Keyed indexes grow with the number of series: they are range
+    partitioned by (series keys, date), so the part files, read in name order, hold the
+    rows in order and no task writes more than its range.
     """
-    (index.repartition(1)
-     .sortWithinPartitions(*by, "date")
+    ordered = (index.repartitionByRange(*by, "date") if by else index.repartition(1))
+    (ordered.sortWithinPartitions(*by, "date")
      .write.mode("overwrite")
      .option("header", True)
      .option("dateFormat", "yyyy-MM-dd")
