@@ -372,6 +372,9 @@ DYAD_HEADLINE_SQL = ("WITH " + _index_ctes(by=("a1_country", "a2_country")) + ",
 PLACE_HEADLINE_SQL = ("WITH " + _index_ctes(by=("action_geo",)) + ", "
                       + _headline_select("idx", "2020-01-01", "2021-06-01", ("action_geo",)))
 
+ROOT_CODE_HEADLINE_SQL = ("WITH " + _index_ctes(by=("root_code",)) + ", "
+                          + _headline_select("idx", "2020-01-01", "2021-06-01", ("root_code",)))
+
 CODE_BREAKDOWN_SQL = f"""WITH {_index_ctes()},
 r AS (SELECT * FROM idx WHERE date BETWEEN DATE '2020-01-01' AND DATE '2021-06-01')
 """ + " UNION ALL ".join(
@@ -569,6 +572,7 @@ QUERIES = {
     "headline": HEADLINE_SQL,
     "keyed_headline_by_dyad": DYAD_HEADLINE_SQL,
     "keyed_headline_by_place": PLACE_HEADLINE_SQL,
+    "keyed_headline_by_code": ROOT_CODE_HEADLINE_SQL,
     "lateness_profile": LATENESS_PROFILE_SQL,
     "code_breakdown": CODE_BREAKDOWN_SQL,
     "reweight_index": REWEIGHTED_INDEX_SQL,

@@ -305,6 +305,12 @@ def run_keyed_headline_by_place(spark: SparkSession, tables: str, start: D = REV
     return vw.headline(keyed, start, end, None, DEFAULT_SPEC, PLACE)
 
 
+def run_keyed_headline_by_code(spark: SparkSession, tables: str, start: D = REVIEW_START,
+                               end: D = REVIEW_END) -> DataFrame:
+    keyed = ix.keyed_index(collapsed(spark, tables), ledger(spark, tables), CODE)
+    return vw.headline(keyed, start, end, None, DEFAULT_SPEC, CODE)
+
+
 def run_reweight_scenarios(spark: SparkSession, tables: str) -> DataFrame:
     return sc.reweight_scenarios(monthly_index(spark, tables),
                                  read_table(spark, tables, "weight_sets"))
