@@ -125,7 +125,11 @@ _LINES_PER_BATCH = 65536
 
 
 def _unzip_first_member(batches):
-    """Arrow batches of (path, content) to (path, line_no, line, members, error) rows."""
+    """Arrow batches of (path, content) to (path, line_no, line, error) rows.
+
+    Input batches are bounded in bytes by Spark's Arrow settings; archives are taken out
+    of them one at a time, so only one archive's bytes and text are held in Python.
+    """
     import io
     import zipfile
 
@@ -134,11 +138,11 @@ def _unzip_first_member(batches):
     out_schema = pa.schema([("path", pa.string()), ("line_no", pa.int64()),
                             ("line", pa.string()), ("error", pa.string())])
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
+        paths, contents = batch.column("path"), batch.column("content")
+        for i in range(batch.num_rows):
+            path = paths[i].as_py()
             try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as zf:
                     names = zf.namelist()
                     if not names:
                         raise zipfile.BadZipFile("no entries")
@@ -191,9 +195,10 @@ def _zip_members(batches):
 
     for batch in batches:
         members = []
-        for content in batch.column("content").to_pylist():
+        contents = batch.column("content")
+        for i in range(batch.num_rows):
             try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as zf:
                     members.append(zf.namelist())
             except Exception:
                 members.append(None)
