@@ -85,3 +85,48 @@ def test_collapse_matches_brute_force(spark, drawn, copies):
                 assert math.isclose(r[c], exp[c], rel_tol=1e-12)
         for c in (*FIRST, "file_date"):
             assert r[c] == exp[c], (key, c)
+
+
+def test_hot_key_spread_over_partitions_matches_brute_force(spark):
+    # Made-up feed: one event key holds a third of all rows, spread over every partition,
+    # and its earliest report is placed last in the input.
+    import random
+
+    rnd = random.Random(7)
+    choices = {
+        "file_date": [dt.date(2021, 1, 1), dt.date(2021, 1, 2), dt.date(2021, 1, 3)],
+        "sqldate": ["20201231", "20210101", None], "a1_country": ["CHN", "PHL", None],
+        "a2_country": ["CHN", "USA"], "event_code": ["190", "0190"],
+        "action_geo": ["Spratly", "spratly", None], "root_code": ["19", "13", None],
+        "goldstein": ["-4", " -6.5", "bad", None, "1e1"], "num_mentions": ["2", None, "ten", "1.5"],
+        "action_lat": ["10", None], "action_long": ["115", "116", None],
+        "source_url": ["http://x.example/a", None],
+    }
+    hot = {"sqldate": "20210101", "a1_country": "CHN", "a2_country": "USA", "event_code": "190",
+           "action_geo": "Spratly"}
+    rows = []
+    for i in range(3000):
+        r = {k: rnd.choice(v) for k, v in choices.items()}
+        if i % 3 == 0:
+            r.update(hot)
+        rows.append(dict(r, line_no=i + 1))
+    rows[-1].update(hot, file_date=dt.date(2020, 12, 31), line_no=1, root_code="18",
+                    source_url="http://x.example/first")
+    df = spark.createDataFrame([tuple(r[f.split()[0]] for f in SCHEMA.split(", ")) for r in rows],
+                               SCHEMA).repartition(16)
+    expected = brute_force(rows)
+    direct = ev.collapse_events(df)
+    stored = ev.collapse_partials(ev.day_partials(df))
+    for got_df in (direct, stored):
+        got = {tuple(r[k] for k in KEY): r for r in got_df.collect()}
+        assert got.keys() == expected.keys()
+        for key, exp in expected.items():
+            r = got[key]
+            for c in ("num_mentions", "goldstein"):
+                assert (r[c] is None) == (exp[c] is None), (key, c)
+                if exp[c] is not None:
+                    assert math.isclose(r[c], exp[c], rel_tol=1e-9), (key, c)
+            for c in (*FIRST, "file_date"):
+                assert r[c] == exp[c], (key, c)
+    hot_key = tuple(hot[k] for k in KEY)
+    assert expected[hot_key]["source_url"] == "http://x.example/first"
