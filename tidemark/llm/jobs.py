@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import decontaminate, exact_dedup, line_dedup, pieces
+from tidemark.llm import decontaminate, exact_dedup, line_dedup, pieces, quality, suffix_tree_lm
 from tidemark.llm.columns import whole_text
 from pyspark.sql import functions as F
 
@@ -42,3 +42,19 @@ def run_drop_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     done = line_dedup.drop_repeated_lines(table(spark, tables, "documents"))
     return done.select("doc_id", "n_lines", "n_dropped",
                        F.sha2(whole_text(), 256).alias("kept_sha256"))
+
+
+def run_score_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Language-model scores of every document; one in seven is held out from training."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % 7
+    return suffix_tree_lm.score_documents(table(spark, tables, "documents"), remainder == 2)
+
+
+def trusted_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that reviewers marked as good and not toxic."""
+    return table(spark, tables, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def run_judge_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The perplexity of every document and whether it is good enough to keep."""
+    return quality.judge(table(spark, tables, "documents"), trusted_labels(spark, tables))
