@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import decontaminate, exact_dedup, line_dedup, pieces, quality, suffix_tree_lm
+from tidemark.llm import decontaminate, exact_dedup, jaccard_join, line_dedup, pieces, quality, suffix_tree_lm
 from tidemark.llm.columns import whole_text
 from pyspark.sql import functions as F
 
@@ -58,3 +58,8 @@ def trusted_labels(spark: SparkSession, tables: str) -> DataFrame:
 def run_judge_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The perplexity of every document and whether it is good enough to keep."""
     return quality.judge(table(spark, tables, "documents"), trusted_labels(spark, tables))
+
+
+def run_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share most of their four-word runs."""
+    return jaccard_join.similar_documents(table(spark, tables, "documents"))
