@@ -1,7 +1,7 @@
 """Documents that share most of their word runs, joined exactly at any size.
 
-Two sets x and y with a Jaccard similarity of 85 % differ in at most 15/85 of the elements of
-either. Each set is cut into bins by element hash; a difference of d elements leaves all but d
+Two sets x and y with a Jaccard similarity of 85 %, say, differ in at most 15/85 of the elements
+of either. Each set is cut into bins by element hash; a difference of d elements leaves all but d
 bins equal, so the first d + 1 bins of both sets, in any order common to all sets, have one in
 common. Sets that share such a bin form a block. Most members of a block are settled by one
 comparison with its smallest member. Blocks that still hold separate components are searched
@@ -21,21 +21,19 @@ from tidemark.llm.components import connected
 from tidemark.llm.shared import saved, small_or_shuffled
 from tidemark.llm.words import mix, run_hashes, slices, word_hashes
 
-WORDS = 4
-SHARE = 85  # of 100 elements of the union
 BITS = 1024
 FANOUT = 8
 BLOCK = 4096  # sets searched by one tree; larger blocks are cut and searched part by part
 HOT = 500  # bins held by more than one set in HOT come last in the common order
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct hashed runs of WORDS words of each text; fewer words make one run."""
+def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """The distinct hashed runs of ``length`` words of each text; fewer words make one run."""
     words, first = word_hashes(texts)
-    runs = run_hashes(words, WORDS)
+    runs = run_hashes(words, length)
     for a, b in zip(first[:-1], first[1:]):
-        if b - a >= WORDS:
-            yield np.unique(runs[a:b - WORDS + 1])
+        if b - a >= length:
+            yield np.unique(runs[a:b - length + 1])
         else:
             yield run_hashes(words[a:b], b - a) if b > a else words[:0]
 
@@ -46,19 +44,20 @@ def set_id(elements: np.ndarray) -> int:
                .view(np.int64)[0])
 
 
-def bins(elements: np.ndarray) -> tuple[np.ndarray, int]:
+def bins(elements: np.ndarray, share: int) -> tuple[list[np.ndarray], int]:
     """Hashes of a set's bins, for every size class in which it may have partners, and the
     number of elements in which a partner can differ.
 
-    Size classes are powers of two. A set just below the next class also takes part there.
+    Size classes are powers of two. A set just below the next class also takes part there. There
+    are enough bins for more of them to hold elements than a partner can change.
     """
     n = len(elements)
-    differ = (100 - SHARE) * n // SHARE
+    differ = (100 - share) * n // share
     size_class = n.bit_length() - 1
-    classes = [size_class] + [size_class + 1] * (100 * n >= SHARE * 2 ** (size_class + 1))
+    classes = [size_class] + [size_class + 1] * (100 * n >= share * 2 ** (size_class + 1))
     out = []
     for c in classes:
-        at = (elements >> np.uint64(20)) % np.uint64(max(2 ** c // 2, 16))
+        at = (elements >> np.uint64(20)) % np.uint64(max(3 * 2 ** c * (100 - share) // share, 16))
         order = np.argsort(at, kind="stable")
         borders = np.flatnonzero(np.diff(at[order], prepend=np.uint64(2**63)))
         content = np.add.reduceat(mix(elements)[order], borders)
@@ -66,12 +65,13 @@ def bins(elements: np.ndarray) -> tuple[np.ndarray, int]:
     return out, differ
 
 
-def _first_bins(docs: DataFrame) -> DataFrame:
+def _first_bins(docs: DataFrame, words: int, share: int) -> DataFrame:
     """The bins by which sets meet: bin, set_id. Equal texts of a task give their bins once."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b)):
-            found = [x for s in shingle_sets(part["text"]) if len(s) for x in bins(s)[0]]
+            found = [x for s in shingle_sets(part["text"], words)
+                     if len(s) for x in bins(s, share)[0]]
             keys, times = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]),
                                     return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys[times > 1].view(np.int64)),
@@ -87,11 +87,11 @@ def _first_bins(docs: DataFrame) -> DataFrame:
         done: set[int] = set()
         for part in (p for b in batches for p in slices(b)):
             keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for s in shingle_sets(part["text"]):
-                if (100 - SHARE) * len(s) < SHARE or (own := set_id(s)) in done:
+            for s in shingle_sets(part["text"], words):
+                if (100 - share) * len(s) < share or (own := set_id(s)) in done:
                     continue
                 done.add(own)
-                found, differ = bins(s)
+                found, differ = bins(s, share)
                 for x in found:
                     late = np.isin(x, last, kind="sort") if len(last) else np.zeros(len(x), bool)
                     x = x[np.lexsort((x, late))][:differ + 1]
@@ -110,7 +110,9 @@ class SignatureTree:
     bitmaps, the most elements that one of them lost to shared bits, and the component of all
     of them (-1 if they differ)."""
 
-    def __init__(self, sizes: np.ndarray, bitmaps: np.ndarray, components: np.ndarray):
+    def __init__(self, sizes: np.ndarray, bitmaps: np.ndarray, components: np.ndarray,
+                 share: int):
+        self.share = share
         lost = sizes - np.bitwise_count(bitmaps).sum(axis=1)
         self.levels = [(sizes, sizes, bitmaps, lost, components)]
         while len(self.levels[-1][0]) > 1:
@@ -124,9 +126,10 @@ class SignatureTree:
     def possible(self, level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether sets below nodes a and b can be similar and are not yet connected."""
         low, high, bits, lost, comp = self.levels[level]
+        share = self.share
         overlap = np.bitwise_count(bits[a] & bits[b]).sum(axis=1) + np.minimum(lost[a], lost[b])
-        return ((100 * high[a] >= SHARE * low[b]) & (100 * high[b] >= SHARE * low[a])
-                & ((100 + SHARE) * overlap >= SHARE * (low[a] + low[b]))
+        return ((100 * high[a] >= share * low[b]) & (100 * high[b] >= share * low[a])
+                & ((100 + share) * overlap >= share * (low[a] + low[b]))
                 & ((comp[a] != comp[b]) | (comp[a] < 0)))
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -151,24 +154,24 @@ class SignatureTree:
                 stack.append((level - 1, x[ok], y[ok]))
 
 
-def _search(block: pa.Table) -> pa.Table:
+def _search(block: pa.Table, share: int) -> pa.Table:
     """Pairs of a block's sets that may be similar, from its signature tree."""
     block = block.sort_by("size")
     ids = block["set_id"].to_numpy()
     bitmaps = np.frombuffer(b"".join(block["bitmap"].to_pylist()), np.uint64).reshape(len(ids), -1)
     components = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
-    tree = SignatureTree(block["size"].to_numpy(), bitmaps, components)
+    tree = SignatureTree(block["size"].to_numpy(), bitmaps, components, share)
     found = [(ids[a], ids[b]) for a, b in tree.pairs()] or [(ids[:0], ids[:0])]
     return pa.table({"a": np.concatenate([x for x, _ in found]),
                      "b": np.concatenate([y for _, y in found])})
 
 
-def _elements(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _elements(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """The sets of the wanted documents: set_id, size, elements, bitmap."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b)):
-            sets = list(shingle_sets(part["text"]))
+            sets = list(shingle_sets(part["text"], words))
             maps = []
             for s in sets:
                 bits = np.zeros(BITS, np.uint8)
@@ -184,21 +187,21 @@ def _elements(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         build, "set_id bigint, size bigint, elements array<bigint>, bitmap binary")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     side = lambda x: sets.select(F.col("set_id").alias(x), F.col("elements").alias(f"{x}_elements"))
     common = F.size(F.array_intersect("a_elements", "b_elements"))
     union = F.size("a_elements") + F.size("b_elements") - common
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where(common * 100 >= union * SHARE)
+    return (pairs.join(side("a"), "a").join(side("b"), "b").where(common * 100 >= union * share)
             .select("a", "b"))
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def similar_documents(docs: DataFrame, words: int = 5, share: int = 80) -> DataFrame:
     """Every document with its group of near copies: doc_id, n_shingles, component_id.
 
-    A document's set holds its distinct runs of four words, in lower case (A-Z); with fewer
-    words the whole sequence is one run. Documents link when their sets share at least 85 % of
-    their union; ``component_id`` is the smallest doc_id reachable over links. Equal sets are
+    A document's set holds its distinct runs of ``words`` words, in lower case (A-Z); with fewer
+    words the whole sequence is one run. Documents link when their sets share at least ``share``
+    percent of their union; ``component_id`` is the smallest doc_id reachable over links. Equal sets are
     compared once, whatever their number.
 
     NULL texts and texts without words have empty sets and link with nothing. Rows with a NULL
@@ -208,7 +211,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b)):
-            sets = list(shingle_sets(part["text"]))
+            sets = list(shingle_sets(part["text"], words))
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_id(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
@@ -216,15 +219,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sizes = saved(docs.mapInArrow(measure, "doc_id bigint, n_shingles bigint, set_id bigint"))
     holders = sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    rows = _first_bins(docs)
+    rows = _first_bins(docs, words, share)
     blocks = (rows.groupBy("bin").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last"))
               .where("head != last").select("bin", "head"))
     members = saved(rows.join(blocks, "bin"))
     wanted = members.select("set_id").distinct().join(holders, "set_id").select("doc_id")
-    sets = saved(_elements(docs, saved(wanted)).dropDuplicates(["set_id"]))
+    sets = saved(_elements(docs, saved(wanted), words).dropDuplicates(["set_id"]))
     tried = saved(members.where("set_id != head").select(
         F.col("head").alias("a"), F.col("set_id").alias("b")).distinct())
-    links = saved(_similar(tried, sets))
+    links = saved(_similar(tried, sets, share))
 
     # Blocks whose members are in more than one component; blocks with equal members count once.
     parts = connected(links).withColumnRenamed("node", "set_id")
@@ -241,10 +244,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                 .select("bin", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
                         "set_id", "component")
                 .join(sets.select("set_id", "size", "bitmap"), "set_id"))
-    more = (searched.groupBy("bin", "i", "j").applyInArrow(_search, "a bigint, b bigint")
+    more = (searched.groupBy("bin", "i", "j").applyInArrow(
+                lambda block: _search(block, share), "a bigint, b bigint")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
-    links = links.union(_similar(saved(more), sets))
+    links = links.union(_similar(saved(more), sets, share))
 
     groups = connected(links).withColumnRenamed("node", "set_id")
     named = holders.join(groups, "set_id", "left").withColumn(

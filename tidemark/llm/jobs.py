@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import decontaminate, exact_dedup, jaccard_join, line_dedup, pieces, quality, suffix_tree_lm
+from tidemark.llm import decontaminate, exact_dedup, jaccard_join, line_dedup, pieces, quality, repeats, suffix_tree_lm
 from tidemark.llm.columns import whole_text
 from pyspark.sql import functions as F
 
@@ -62,4 +62,11 @@ def run_judge_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share most of their four-word runs."""
-    return jaccard_join.similar_documents(table(spark, tables, "documents"))
+    return jaccard_join.similar_documents(table(spark, tables, "documents"), words=4, share=85)
+
+
+def run_remove_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What the removal of repeated passages does to every document, as counts and a digest."""
+    done = repeats.remove_repeats(table(spark, tables, "documents"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
