@@ -166,34 +166,52 @@ def _search(block: pa.Table, share: int) -> pa.Table:
                      "b": np.concatenate([y for _, y in found])})
 
 
-def _elements(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The sets of the wanted documents: set_id, size, elements, bitmap."""
+def _bitmap(elements: np.ndarray) -> bytes:
+    bits = np.zeros(BITS, np.uint8)
+    bits[(elements >> np.uint64(8)) % np.uint64(BITS)] = 1
+    return np.packbits(bits).tobytes()
+
+
+def _may_be_similar(pairs: DataFrame, holders: DataFrame, share: int) -> DataFrame:
+    """The pairs (a, b) that sizes and bitmaps do not rule out."""
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            maps = np.frombuffer(b"".join(batch["a_map"].to_pylist() + batch["b_map"].to_pylist()),
+                                 np.uint64).reshape(2 * n, -1)
+            sizes = np.concatenate((batch["a_size"].to_numpy(), batch["b_size"].to_numpy()))
+            tree = SignatureTree(sizes, maps, np.arange(2 * n), share)
+            fits = tree.possible(0, np.arange(n), np.arange(n, 2 * n))
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
+
+    side = lambda x: holders.select(F.col("set_id").alias(x), F.col("size").alias(f"{x}_size"),
+                                    F.col("bitmap").alias(f"{x}_map"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(test, "a bigint, b bigint")
+
+
+def _similar(pairs: DataFrame, holders: DataFrame, docs: DataFrame, words: int,
+             share: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough, by their elements."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b)):
             sets = list(shingle_sets(part["text"], words))
-            maps = []
-            for s in sets:
-                bits = np.zeros(BITS, np.uint8)
-                bits[(s >> np.uint64(8)) % np.uint64(BITS)] = 1
-                maps.append(np.packbits(bits).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([set_id(s) for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                 pa.array(maps, pa.binary())], ["set_id", "size", "elements", "bitmap"])
-
-    return docs.join(small_or_shuffled(wanted), "doc_id", "left_semi").select("text").mapInArrow(
-        build, "set_id bigint, size bigint, elements array<bigint>, bitmap binary")
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["set_id", "elements"])
+
+    near = saved(_may_be_similar(pairs, holders, share))
+    wanted = saved(near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+                   .join(holders, "set_id").select("doc_id"))
+    sets = saved(docs.join(small_or_shuffled(wanted), "doc_id", "left_semi").select("text")
+                 .mapInArrow(build, "set_id bigint, elements array<bigint>"))
     side = lambda x: sets.select(F.col("set_id").alias(x), F.col("elements").alias(f"{x}_elements"))
     common = F.size(F.array_intersect("a_elements", "b_elements"))
     union = F.size("a_elements") + F.size("b_elements") - common
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where(common * 100 >= union * share)
-            .select("a", "b"))
+    return saved(near.join(side("a"), "a").join(side("b"), "b")
+                 .where(common * 100 >= union * share).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, share: int = 80) -> DataFrame:
@@ -214,20 +232,23 @@ def similar_documents(docs: DataFrame, words: int = 5, share: int = 80) -> DataF
             sets = list(shingle_sets(part["text"], words))
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_id(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
+                 pa.array([set_id(s) for s in sets], pa.int64()),
+                 pa.array([_bitmap(s) for s in sets], pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "bitmap"])
 
-    sizes = saved(docs.mapInArrow(measure, "doc_id bigint, n_shingles bigint, set_id bigint"))
-    holders = sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    sizes = saved(docs.mapInArrow(
+        measure, "doc_id bigint, n_shingles bigint, set_id bigint, bitmap binary"))
+    holders = sizes.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"),
+        F.max("bitmap").alias("bitmap"))
 
     rows = _first_bins(docs, words, share)
     blocks = (rows.groupBy("bin").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last"))
               .where("head != last").select("bin", "head"))
     members = saved(rows.join(blocks, "bin"))
-    wanted = members.select("set_id").distinct().join(holders, "set_id").select("doc_id")
-    sets = saved(_elements(docs, saved(wanted), words).dropDuplicates(["set_id"]))
     tried = saved(members.where("set_id != head").select(
         F.col("head").alias("a"), F.col("set_id").alias("b")).distinct())
-    links = saved(_similar(tried, sets, share))
+    links = _similar(tried, holders, docs, words, share)
 
     # Blocks whose members are in more than one component; blocks with equal members count once.
     parts = connected(links).withColumnRenamed("node", "set_id")
@@ -243,12 +264,12 @@ def similar_documents(docs: DataFrame, words: int = 5, share: int = 80) -> DataF
                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
                 .select("bin", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
                         "set_id", "component")
-                .join(sets.select("set_id", "size", "bitmap"), "set_id"))
+                .join(holders.select("set_id", "size", "bitmap"), "set_id"))
     more = (searched.groupBy("bin", "i", "j").applyInArrow(
                 lambda block: _search(block, share), "a bigint, b bigint")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
-    links = links.union(_similar(saved(more), sets, share))
+    links = links.union(_similar(more, holders, docs, words, share))
 
     groups = connected(links).withColumnRenamed("node", "set_id")
     named = holders.join(groups, "set_id", "left").withColumn(

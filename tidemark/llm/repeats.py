@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.columns import whole_text
 from tidemark.llm.shared import saved
-from tidemark.llm.words import mix, slices, text_bytes
+from tidemark.llm.words import BACK, STEP, mix, power, slices, text_bytes
 
 LENGTH = 200
 RUN = 64
@@ -32,50 +32,46 @@ _STRETCH = "doc bigint, start bigint, span bigint, anchor bigint, content bigint
 
 def _run_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes from each position on, by doubling."""
-    n = len(data) - length + 1
-    h, have, out, done = _BYTE[data], 1, None, 0
+    n = max(len(data) - length + 1, 0)
+    h, have, out, done = _BYTE[data], 1, np.zeros(n, np.uint64), 0
     while True:
         if length & have:
-            part = h[done:done + n]
-            out = part if out is None else mix(out * np.uint64(31) + part)
+            out = out * np.uint64(31) + h[done:done + n]
             done += have
         if done == length:
-            return out
-        h = mix(h[:-have] * np.uint64(0x9E3779B97F4A7C15) + h[have:])
+            return mix(out)
+        h = h[:-have] * np.uint64(STEP) + h[have:]
+        h ^= h >> np.uint64(29)
         have *= 2
 
 
-def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The stretches of one text: first window, bytes covered, anchor hash, content hash."""
-    windows = len(data) - LENGTH + 1
-    if windows < 1:
-        return (np.zeros(0, np.int64),) * 4
+def stretches(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The stretches of texts that lie one after another in ``data``: text, first window in the
+    text, bytes covered, anchor hash, content hash."""
+    sizes = np.diff(borders)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    inside = np.flatnonzero(np.arange(len(data)) + LENGTH <= borders[1:][text])
+    if not len(inside):
+        return (np.zeros(0, np.int64),) * 5
     runs = _run_hashes(data, RUN)
     # Hash above, position below: the smallest is the leftmost of the smallest hashes.
-    least = (runs >> np.uint64(32) << np.uint64(32)) | np.arange(len(runs), dtype=np.uint64)
+    least = (runs & np.uint64(0xFFFFFFFF << 32)) | np.arange(len(runs), dtype=np.uint64)
     width, reach = LENGTH - RUN + 1, 1
     while 2 * reach <= width:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
-    least = np.minimum(least[:windows], least[width - reach:width - reach + windows])
-    at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    last = np.append(first[1:], windows) - 1
+    at = (np.minimum(least[inside], least[inside + width - reach])
+          & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    new = np.flatnonzero(np.diff(at, prepend=-1))
+    first, last = inside[new], inside[np.append(new[1:], len(inside)) - 1]
     span = last - first + LENGTH
-    anchor = runs[at[first]]
-    # Runs of the same hashes at the same places mean the same bytes.
+    # The same run hashes in the same order mean the same bytes.
     total = np.zeros(len(runs) + 1, np.uint64)
-    odd = np.uint64(0x9E3779B97F4A7C17)
-    powers = np.full(len(runs), odd)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    np.cumsum(mix(runs) * powers, out=total[1:])
-    ends = first + span - RUN + 1
-    back = np.multiply.accumulate(np.append(np.uint64(1), np.full(
-        len(runs), np.uint64(pow(int(odd), -1, 2**64)))))
-    content = mix((total[ends] - total[first]) * back[first] + (at[first] - first).astype(np.uint64)
-                  + mix(span.astype(np.uint64)))
-    return first, span, anchor.view(np.int64), content.view(np.int64)
+    np.cumsum(runs * power(STEP, len(runs)), out=total[1:])
+    content = mix((total[last + width] - total[first]) * power(BACK, len(runs))[first]
+                  + mix((at[new] - first + (span << 32)).astype(np.uint64)))
+    return (text[first], first - borders[text[first]], span, runs[at[new]].view(np.int64),
+            content.view(np.int64))
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -101,6 +97,8 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 def repeated_starts(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Whether the ``length`` bytes from each position on occur at another position too.
 
+    The text ends with BREAK; strings that hold a BREAK are not judged.
+
     An interval of sorted suffixes holds all that start with one string. Going one byte to the
     left in the text turns it into the intervals of the strings one byte longer. The end of an
     interval of strings of length l, when first seen, is where neighbouring suffixes share l - 1
@@ -161,12 +159,10 @@ def _compare(block: pa.Table) -> pa.Table:
 
 def _find_stretches(texts: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in slices(b)):
-            data, borders = text_bytes(part["text"])
-            found = [stretches(data[a:b]) for a, b in zip(borders[:-1], borders[1:])]
-            docs = np.repeat(part["doc"].to_numpy(), [len(x[0]) for x in found])
+        for part in (p for b in batches for p in slices(b, most_bytes=1 << 18)):
+            text, *found = stretches(*text_bytes(part["text"]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (docs, *map(np.concatenate, zip(*found)))],
+                [pa.array(x) for x in (part["doc"].to_numpy()[text], *found)],
                 ["doc", "start", "span", "anchor", "content"])
 
     return texts.select("doc", "text").mapInArrow(find, _STRETCH)
@@ -208,7 +204,9 @@ def _windows(crowded: DataFrame) -> DataFrame:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Byte ranges covered by windows that occur elsewhere: doc, start, span; may overlap."""
-    found = _find_stretches(texts)
+    found = saved(_find_stretches(texts))
+    again = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    found = saved(found.join(again, "anchor", "left_semi"))
     kinds = (found.groupBy("anchor", "content")
              .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "start", "span")).alias("one")))
     kinds = saved(kinds.join(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")), "anchor")

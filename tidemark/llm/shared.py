@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,12 @@ def saved(df: DataFrame) -> DataFrame:
     """The frame written to the cluster's shared checkpoint folder and read from there.
 
     Later steps read the files, so a lost executor costs no recomputation of the steps before.
+    Spark deletes the shuffle files of finished steps once their plans are collected as garbage;
+    that is asked for here, so that a long job needs the disk of one step at a time.
     """
     shared_root(df.sparkSession)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.checkpoint()
 
 

@@ -16,12 +16,12 @@ _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 # One random number per byte value, the same for upper and lower case.
 _LETTER = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)[_LOWER]
-_STEP = 0x9E3779B97F4A7C17
-_BACK = pow(_STEP, -1, 2**64)
-_powers = {_STEP: np.ones(1, np.uint64), _BACK: np.ones(1, np.uint64)}
+STEP = 0x9E3779B97F4A7C17
+BACK = pow(STEP, -1, 2**64)
+_powers = {STEP: np.ones(1, np.uint64), BACK: np.ones(1, np.uint64)}
 
 
-def _power(base: int, n: int) -> np.ndarray:
+def power(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1) modulo 2 ** 64; the longest table so far is kept."""
     if len(_powers[base]) < n:
         steps = np.full(n, base, np.uint64)
@@ -80,8 +80,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero(word & ~after) + 1
     with np.errstate(over="ignore"):
         total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_LETTER[data] * _power(_STEP, len(data)), out=total[1:])
-        hashes = mix((total[ends] - total[starts]) * _power(_BACK, len(data))[starts])
+        np.cumsum(_LETTER[data] * power(STEP, len(data)), out=total[1:])
+        hashes = mix((total[ends] - total[starts]) * power(BACK, len(data))[starts])
     return hashes, np.searchsorted(starts, borders)
 
 
@@ -91,5 +91,5 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     out = np.zeros(n, np.uint64)
     with np.errstate(over="ignore"):
         for j in range(length):
-            out = mix(out * np.uint64(_STEP) + words[j:j + n])
+            out = mix(out * np.uint64(STEP) + words[j:j + n])
     return out
