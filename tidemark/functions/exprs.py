@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent, once surrounding spaces are gone.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An event date written as exactly eight digits, year, month and day.
-EIGHT_DIGITS = r"^[0-9]{8}$"
+EIGHT_DIGITS = r"^[0-9]{8}\z"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 
@@ -43,7 +43,7 @@ def parse_yyyymmdd(text: Column | str) -> Column:
 def arrival_date_from_name(file_name: Column | str, suffix: str = ".export.CSV.zip") -> Column:
     """The arrival date an archive name states: eight date digits followed by the suffix."""
     name = _col(file_name)
-    pattern = "^[0-9]{8}" + re.escape(suffix) + "$"
+    pattern = "^[0-9]{8}" + re.escape(suffix) + r"\z"
     return F.when(
         name.rlike(pattern), F.try_to_date(F.substring(name, 1, 8), "yyyyMMdd")
     )

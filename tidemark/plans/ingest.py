@@ -96,18 +96,43 @@ def day_aggregate(feed: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
         F.min("first_seen").alias("first_seen"))
 
 
-def ingest_ready_days(spark: SparkSession, ready: DataFrame, listing: DataFrame, lines: DataFrame,
+# Lines of landed archives: a frame, or a function that reads the archives of given names.
+Lines = DataFrame | Callable[[list[str]], DataFrame]
+
+
+def lines_of_days(days: DataFrame, listing: DataFrame, lines: Lines,
+                  spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
+    """The lines of the given days' readable archives alone.
+
+    The names, at most one per day, are stated as literals, so they prune files and row groups
+    of a frame, and a function opens no other archive.
+    """
+    found = ar.archive_for_days(days, listing, spec).where("readable")
+    names = sorted(r["file_name"] for r in found.select("file_name").distinct().collect())
+    return lines(names) if callable(lines) else lines.where(F.col("file_name").isin(names))
+
+
+def ingest_ready_days(spark: SparkSession, ready: DataFrame, listing: DataFrame, lines: Lines,
                       state: StatePaths, spec: IndexSpec = DEFAULT_SPEC) -> bool:
     """Commit the given ready days: store partitions first, then one ledger commit.
 
-    Returns False when there was nothing to commit.
+    A day whose archive turns out to be damaged when read is recorded as missing. Returns
+    False when there was nothing to commit.
     """
     ready = ready.select("date", "status").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if ready.isEmpty():
             return False
         ok_days = ready.where(F.col("status") == "ok").select("date")
-        scanned = ar.scan_archives(ok_days, listing, lines, spec)
+        judged = ready
+        own = lines_of_days(ok_days, listing, lines, spec)
+        scanned = ar.scan_archives(ok_days, listing, own, spec)
+        if "error" in own.columns:
+            # One row per damaged archive; only the pending days' archives are read for it.
+            damaged = [r[0] for r in scanned.where("error is not null")
+                       .select("file_date").distinct().collect()]
+            judged = ready.withColumn("status", F.when(
+                F.col("date").isin(damaged), "missing").otherwise(F.col("status")))
         agg = day_aggregate(ar.decode_day_lines(scanned), spec).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
@@ -116,7 +141,7 @@ def ingest_ready_days(spark: SparkSession, ready: DataFrame, listing: DataFrame,
             cid = st.write_store_commit(partials, state.store)
             volume = agg.groupBy(F.col("file_date").alias("date")).agg(
                 F.sum("n_rows").alias("n"))
-            ledger_rows = ready.join(volume, "date", "left").select(
+            ledger_rows = judged.join(volume, "date", "left").select(
                 "date",
                 F.when(F.col("status") == "ok", F.coalesce(F.col("n"), F.lit(0)))
                 .otherwise(F.lit(0)).cast("long").alias("total_events"),
@@ -129,7 +154,7 @@ def ingest_ready_days(spark: SparkSession, ready: DataFrame, listing: DataFrame,
         ready.unpersist()
 
 
-def ingest_increment(spark: SparkSession, listing: DataFrame, lines: DataFrame, state: StatePaths,
+def ingest_increment(spark: SparkSession, listing: DataFrame, lines: Lines, state: StatePaths,
                      start: dt.date, today: dt.date, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
     """The daily run: commit every ready day from ``start`` to yesterday; returns the ledger.
 
@@ -139,7 +164,7 @@ def ingest_increment(spark: SparkSession, listing: DataFrame, lines: DataFrame,
                     chunk_days=None, spec=spec)
 
 
-def backfill(spark: SparkSession, listing: DataFrame, lines: DataFrame, state: StatePaths,
+def backfill(spark: SparkSession, listing: DataFrame, lines: Lines, state: StatePaths,
              start: dt.date, end: dt.date, today: dt.date, chunk_days: int | None = 200,
              spec: IndexSpec = DEFAULT_SPEC,
              after_chunk: Callable[[int], None] | None = None) -> DataFrame:
@@ -199,7 +224,7 @@ def refresh_index(spark: SparkSession, state: StatePaths, spec: IndexSpec = DEFA
     return st.read_index(spark, state.index, spec, by)
 
 
-def daily_update(spark: SparkSession, listing: DataFrame, lines: DataFrame, state: StatePaths,
+def daily_update(spark: SparkSession, listing: DataFrame, lines: Lines, state: StatePaths,
                  start: dt.date, today: dt.date, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
     """The scheduled run: ingest new days onto the state, rebuild and publish the index."""
     ingest_increment(spark, listing, lines, state, start, today, spec)

@@ -79,7 +79,7 @@ def parse_feed(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no"
     missing positions; fields past the last one read are ignored. Empty fields and the
     missing-value tokens read as NULL; leading zeros and spaces are kept.
     """
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), r"\r\z", "")
     parts = F.split(body, "\t", -1)
     return (lines.where(F.col("line") != "")
             .select(*keep, parts.alias("_parts"))
@@ -99,15 +99,17 @@ def scan_archives(days: DataFrame, listing: DataFrame, lines: DataFrame,
                   spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
     """Numbered raw lines of each requested day's archive; unreadable archives void whole.
 
-    A readable archive gives all its lines (empty ones included) with a NULL error. A
+    A readable archive gives all its lines (empty ones included) with a NULL error; an
+    ``error`` that the lines themselves carry, as of a damaged zip member, is kept. A
     present but unreadable archive gives one row with NULL line and error 'unreadable'.
     The archive list holds at most one row per requested day, a size the calendar bounds,
     so it is broadcast to the line scan and the lines never shuffle.
     """
     found = archive_for_days(days, listing, spec)
     ok = found.where(F.col("readable")).select(F.col("date").alias("file_date"), "file_name")
+    error = F.col("error") if "error" in lines.columns else F.lit(None).cast("string")
     read = (lines.join(F.broadcast(ok), "file_name", "inner")
-            .select("file_date", "line_no", "line", F.lit(None).cast("string").alias("error")))
+            .select("file_date", "line_no", "line", error.alias("error")))
     bad = found.where(~F.col("readable")).select(
         F.col("date").alias("file_date"), F.lit(None).cast("long").alias("line_no"),
         F.lit(None).cast("string").alias("line"), F.lit("unreadable").alias("error"))
@@ -146,7 +148,7 @@ def _unzip_first_member(batches):
                     names = zf.namelist()
                     if not names:
                         raise zipfile.BadZipFile("no entries")
-                    text = zf.read(names[0]).decode("utf-8", errors="replace")
+                    text = zf.read(names[0]).decode("utf-8")
             except Exception:
                 yield pa.record_batch([[path], [None], [None], ["unreadable"]], schema=out_schema)
                 continue
@@ -172,17 +174,21 @@ def lines_from_files(files: DataFrame) -> DataFrame:
     return decoded.select(file_name_of("path").alias("file_name"), "line_no", "line", "error")
 
 
-def read_zip_archives(spark, folder: str, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
+def read_zip_archives(spark, folder: str, spec: IndexSpec = DEFAULT_SPEC,
+                      names: list[str] | None = None) -> DataFrame:
     """Decode landed zip archives into (file_name, line_no, line, error) rows.
 
     One whole archive is read and validated before any of its lines is emitted, so a
     corrupt file yields one error row and never a partial day. Zips are not splittable,
     so each archive is one task's work; keep ``maxFilesPerTrigger``-sized or per-day
-    batches for large backfills.
+    batches for large backfills. With ``names`` only those files of the folder are opened.
     """
+    paths = folder if names is None else [f"{folder}/{name}" for name in names]
+    if paths == []:
+        return lines_from_files(spark.createDataFrame([], "path string, content binary"))
     raw = (spark.read.format("binaryFile")
            .option("pathGlobFilter", "*" + spec.archive_suffix)
-           .load(folder))
+           .load(paths))
     return lines_from_files(raw)
 
 

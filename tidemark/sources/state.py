@@ -94,7 +94,7 @@ def write_ledger_commit(rows: DataFrame, path: str, commit_id: str | None = None
     """Commit ledger rows as one CSV file with header in a new commit folder; returns its id."""
     cid = commit_id or new_commit_id()
     (rows.select("date", "total_events", "status")
-     .coalesce(1)
+     .repartition(1)
      .write.mode("overwrite")
      .option("header", True)
      .option("dateFormat", "yyyy-MM-dd")

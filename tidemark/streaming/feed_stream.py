@@ -35,12 +35,14 @@ FEED_EVENTS_SCHEMA = T.StructType(
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feed rows as a stream of Parquet files landing in ``folder``."""
-    reader = (spark.readStream.schema(FEED_EVENTS_SCHEMA)
-              .option("pathGlobFilter", file_glob))
+    """Feed rows as a stream of Parquet files landing in ``folder``.
+
+    ``file_glob`` may match files or folders of part files.
+    """
+    reader = spark.readStream.schema(FEED_EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def _batch_writer(out: str):

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.ingest import StatePaths, ingest_increment, refresh_index
+from tidemark.plans.ingest import Lines, StatePaths, ingest_increment, refresh_index
 from tidemark.sources.archives import (LISTING_SCHEMA, empty_files, lines_from_files,
                                        listing_from_files)
 from tidemark.spec import DEFAULT_SPEC, IndexSpec
@@ -44,11 +44,14 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def read_listing_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Listing rows of landed archives, as a stream of Parquet files in ``folder``."""
-    reader = spark.readStream.schema(LISTING_SCHEMA).option("pathGlobFilter", file_glob)
+    """Listing rows of landed archives, as a stream of Parquet files in ``folder``.
+
+    ``file_glob`` may match files or folders of part files.
+    """
+    reader = spark.readStream.schema(LISTING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def arrivals_path(state: StatePaths) -> str:
@@ -66,14 +69,15 @@ def read_arrivals(spark: SparkSession, state: StatePaths) -> DataFrame:
         raise
 
 
-def start_stream_ingest(spark: SparkSession, listing_stream: DataFrame, lines: DataFrame,
+def start_stream_ingest(spark: SparkSession, listing_stream: DataFrame, lines: Lines,
                         state: StatePaths, start: dt.date, today: Today, checkpoint: str,
                         spec: IndexSpec = DEFAULT_SPEC, available_now: bool = True,
                         interval: str = "10 minutes") -> StreamingQuery:
     """Start ingesting newly landed archives; the index is republished after each batch.
 
-    ``lines`` holds the unpacked lines of landed archives (``file_name``, ``line_no``,
-    ``line``), for instance from ``sources.archives.read_zip_archives``.
+    ``lines`` is a function that reads the lines of the archives of given names, called for
+    each batch, for instance with ``sources.archives.read_zip_archives``. A frame will do where
+    all lines are there before the start: Spark lists a frame's files once.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{arrivals_path(state)}/batch_id={batch_id}")
@@ -97,8 +101,8 @@ def staged_lines_path(state: StatePaths) -> str:
 def read_staged_lines(spark: SparkSession, state: StatePaths) -> DataFrame:
     """Unpacked lines of every archive the stream has delivered, partitioned by file name.
 
-    The ingest joins them with the broadcast list of ready archives on ``file_name``, so
-    dynamic partition pruning reads only the ready archives' folders.
+    The ingest names the ready archives in a filter on ``file_name``, so only their folders are
+    read.
     """
     try:
         return (spark.read.schema(LINES_SCHEMA).parquet(staged_lines_path(state))
