@@ -49,7 +49,8 @@ def bins(elements: np.ndarray, share: int) -> tuple[list[np.ndarray], int]:
     number of elements in which a partner can differ.
 
     Size classes are powers of two. A set just below the next class also takes part there. There
-    are enough bins for more of them to hold elements than a partner can change.
+    are enough bins for more of them to hold elements than a partner can change. Bins with more
+    elements have smaller numbers: unrelated texts share single elements, hardly ever full bins.
     """
     n = len(elements)
     differ = (100 - share) * n // share
@@ -61,7 +62,9 @@ def bins(elements: np.ndarray, share: int) -> tuple[list[np.ndarray], int]:
         order = np.argsort(at, kind="stable")
         borders = np.flatnonzero(np.diff(at[order], prepend=np.uint64(2**63)))
         content = np.add.reduceat(mix(elements)[order], borders)
-        out.append(mix(content + mix(at[order][borders] + np.uint64(c << 32))))
+        held = np.minimum(np.diff(borders, append=n), 255).astype(np.uint64)
+        out.append(mix(content + mix(at[order][borders] + np.uint64(c << 32))) >> np.uint64(8)
+                   | (np.uint64(255) - held) << np.uint64(56))
     return out, differ
 
 
@@ -242,7 +245,7 @@ def similar_documents(docs: DataFrame, words: int = 5, share: int = 80) -> DataF
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"),
         F.max("bitmap").alias("bitmap"))
 
-    rows = _first_bins(docs, words, share)
+    rows = saved(_first_bins(docs, words, share))
     blocks = (rows.groupBy("bin").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last"))
               .where("head != last").select("bin", "head"))
     members = saved(rows.join(blocks, "bin"))

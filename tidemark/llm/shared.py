@@ -7,22 +7,24 @@ import gc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import shared_root
+from tidemark.session import fresh_location
 
 BROADCAST_ROWS = 200_000
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The frame written to the cluster's shared checkpoint folder and read from there.
+    """The frame written as Parquet to the cluster's shared checkpoint folder and read from there.
 
     Later steps read the files, so a lost executor costs no recomputation of the steps before.
     Spark deletes the shuffle files of finished steps once their plans are collected as garbage;
     that is asked for here, so that a long job needs the disk of one step at a time.
     """
-    shared_root(df.sparkSession)
+    spark = df.sparkSession
+    folder = fresh_location(spark, "step")
     gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.checkpoint()
+    spark.sparkContext._jvm.System.gc()
+    df.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def small_or_shuffled(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
