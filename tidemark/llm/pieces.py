@@ -16,7 +16,7 @@ from tidemark.llm.words import slices
 
 SPACE = "▁"  # the sign that stands for a space in pieces
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000  # about 50 MB in every Python worker
 
 
 def merge_word(word: str, scores: dict[str, float]) -> list[str]:

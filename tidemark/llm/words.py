@@ -48,9 +48,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, column: str = "text",
-           most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+           most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into row ranges of about ``most_bytes`` of text, to bound memory.
 
+    Hashing takes some fifty bytes of memory for every byte of a range.
     A longer text gets a range of its own. NULL texts become empty.
     """
     at = batch.schema.get_field_index(column)
