@@ -8,6 +8,7 @@ import os
 import shutil
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ def test_store_ledger_and_index_round_trips(spark, small, tmp_path):
     back = st.read_index(spark, str(tmp_path / "index"))
     assert back.schema == st.index_schema()
     assert back.count() == index.count()
-    files = [p for p in (tmp_path / "index").iterdir() if p.name.endswith(".csv")]
+    files = list((tmp_path / "index").glob("version=*/*.csv"))
     assert len(files) == 1
     lines = files[0].read_text().splitlines()
     assert lines[0].startswith("date,conflict_events,")
@@ -80,13 +81,12 @@ def test_keyed_index_publishes_in_series_order_across_files(spark, medium, tmp_p
     assert back.schema == st.index_schema(by=by)
     assert same_rows(back.select(*by, "date", "conflict_events", "category"),
                      keyed.select(*by, "date", "conflict_events", "category"))
-    files = sorted(p for p in path.iterdir() if p.name.endswith(".csv"))
+    files = sorted(path.glob("version=*/*.parquet"))
     assert len(files) > 1
     seen = []
     for f in files:
-        lines = f.read_text().splitlines()
-        assert lines[0].startswith("a1_country,a2_country,date,")
-        seen += [tuple(line.split(",")[:3]) for line in lines[1:]]
+        columns = pq.read_table(f, columns=[*by, "date"]).to_pydict().values()
+        seen += [(a or "", b or "", date) for a, b, date in zip(*columns)]
     assert len(seen) == keyed.count() and seen == sorted(seen)
 
 

@@ -66,6 +66,12 @@ def severity_of(root_code: Column | str, severity: Iterable[tuple[str, float]],
     return expr.otherwise(F.lit(float(default)))
 
 
+def watched_text(place: Column | str, url: Column | str) -> Column:
+    """The lower-cased text "place + space + url" that keywords are looked up in; NULL is empty."""
+    return F.lower(F.concat(F.coalesce(_col(place), F.lit("")), F.lit(" "),
+                            F.coalesce(_col(url), F.lit(""))))
+
+
 def keyword_match(place: Column | str, url: Column | str, keywords: Iterable[str]) -> Column:
     """True when lower-cased "place + space + url" (NULL read as empty) contains a keyword.
 
@@ -77,6 +83,4 @@ def keyword_match(place: Column | str, url: Column | str, keywords: Iterable[str
     words = [k.lower() for k in keywords]
     if not words:
         return F.lit(False)
-    text = F.lower(F.concat(F.coalesce(_col(place), F.lit("")), F.lit(" "),
-                            F.coalesce(_col(url), F.lit(""))))
-    return text.rlike("|".join(f"\\Q{w}\\E" for w in words))
+    return watched_text(place, url).rlike("|".join(f"\\Q{w}\\E" for w in words))

@@ -95,10 +95,12 @@ def as_partials(coerced: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def fold_partials(partials: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+def fold_partials(partials: DataFrame, extra_keys: Sequence[str] = (),
+                  keep: Sequence[str] = ()) -> DataFrame:
     """Fold partials sharing an event key (and ``extra_keys``) into one partial each.
 
-    NULL is a key value of its own, as ``groupBy`` groups NULLs together.
+    NULL is a key value of its own, as ``groupBy`` groups NULLs together. ``keep`` names the
+    extra keys to return beside the partial's own columns.
     """
     keys = [*EVENT_KEY, *extra_keys]
     aggs = [
@@ -111,7 +113,7 @@ def fold_partials(partials: DataFrame, extra_keys: Sequence[str] = ()) -> DataFr
     folded = partials.groupBy(*keys).agg(*aggs)
     if "file_date" not in extra_keys:
         folded = folded.withColumn("file_date", F.col("first_seen.file_date"))
-    return folded.select(*[f.name for f in PARTIAL_SCHEMA.fields])
+    return folded.select(*[f.name for f in PARTIAL_SCHEMA.fields], *keep)
 
 
 def day_partials(relevant_rows: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import keyword_match, parse_yyyymmdd
-from tidemark.spec import DEFAULT_SPEC, IndexSpec
+from tidemark.functions.exprs import watched_text
+from tidemark.spec import DEFAULT_SPEC, EVENT_KEY, IndexSpec
 
 
 def codes_predicate(spec: IndexSpec = DEFAULT_SPEC) -> Column:
@@ -105,3 +106,27 @@ def lateness_profile(feed: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFra
         *[F.count_if(lag.between(lo, hi)).alias(name) for name, lo, hi in LAG_BUCKETS],
         F.count_if(lag > last).alias("older"),
         F.count_if(lag.isNull() | (lag < 0)).alias("future_or_invalid"))
+
+
+def keyword_review(feed: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
+    """What each watched keyword contributes: keyword, reports, events, sole_events.
+
+    Counts reports that pass the other three filters. ``sole_events`` are events that no other
+    keyword finds, so they would be lost with the keyword. Keywords that find nothing have
+    zeros. Reports are counted per event before the one shuffle of events.
+    """
+    rows = feed.where(codes_predicate(spec) & dyad_predicate(spec) & keywords_predicate(spec)
+                      & lateness_predicate(spec))
+    text = rows.select(*EVENT_KEY, watched_text("action_geo", "source_url").alias("_text"))
+    events = text.groupBy(*EVENT_KEY).agg(*[
+        F.count_if(F.col("_text").contains(k.lower())).alias(f"_n{i}")
+        for i, k in enumerate(spec.keywords)])
+    found = F.filter(F.array(*[F.struct(F.lit(k).alias("keyword"), F.col(f"_n{i}").alias("n"))
+                               for i, k in enumerate(spec.keywords)]), lambda x: x["n"] > 0)
+    hits = events.select(found.alias("_found")).select(
+        (F.size("_found") == 1).alias("_sole"), F.inline("_found"))
+    counts = hits.groupBy("keyword").agg(
+        F.sum("n").alias("reports"), F.count(F.lit(1)).alias("events"),
+        F.count_if("_sole").alias("sole_events"))
+    watched = feed.sparkSession.createDataFrame([(k,) for k in spec.keywords], "keyword string")
+    return watched.join(counts, "keyword", "left").na.fill(0)

@@ -88,18 +88,6 @@ def code_counts(scored: DataFrame, spec: IndexSpec = DEFAULT_SPEC,
     return monthly_aggregate(scored, spec, by, with_totals=False)
 
 
-def attach_code_counts(months: DataFrame, counts: DataFrame, spec: IndexSpec = DEFAULT_SPEC,
-                       by: Sequence[str] = ()) -> DataFrame:
-    """Per-code counts joined to every month; months without counts get zeros."""
-    cond = [months[k].eqNullSafe(counts[k]) for k in (*by, "date")]
-    joined = months.join(counts, cond, "left")
-    return joined.select(
-        *[months[k] for k in (*by, "date")],
-        *[c for c in months.columns if c not in (*by, "date")],
-        *[F.coalesce(counts[c], F.lit(0)).cast("long").alias(c) for c in spec.code_columns],
-    )
-
-
 def period_volume(ledger: DataFrame) -> DataFrame:
     """Monthly feed volume by arrival month: summed row counts of days whose archive was read."""
     return (ledger.where(F.col("status") == "ok")

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import event_month, parse_yyyymmdd
 from tidemark.operators import events as ev
 from tidemark.operators import series as sr
-from tidemark.spec import DEFAULT_SPEC, IndexSpec, Weights
+from tidemark.spec import DEFAULT_SPEC, EVENT_KEY, IndexSpec, Weights
 
 INDEX_COLUMNS = (
     "date", "conflict_events", "weighted_events", "avg_goldstein", "total_mentions",
@@ -71,20 +72,6 @@ def build_index(collapsed: DataFrame, ledger: DataFrame, spec: IndexSpec = DEFAU
     return out.select(*index_columns(spec, by))
 
 
-def build_index_from_feed(feed: DataFrame, spec: IndexSpec = DEFAULT_SPEC,
-                          by: Sequence[str] = ()) -> DataFrame:
-    """The index straight from decoded feed rows: volume from all rows, events from relevant ones.
-
-    The volume branch reads only ``file_date`` from the scan, so the second pass over the
-    feed costs one narrow column instead of a cached copy of the whole table.
-    """
-    from tidemark.operators.days import daily_volume
-    from tidemark.operators.filters import extract_events
-
-    collapsed = ev.collapse_events(extract_events(feed, spec))
-    return build_index(collapsed, daily_volume(feed), spec, by)
-
-
 def reweight_index(index: DataFrame, weights: Weights, spec: IndexSpec = DEFAULT_SPEC,
                    by: Sequence[str] = (), null_label: str | None = None) -> DataFrame:
     """Index value, smoothing and bands recomputed for other component weights.
@@ -121,3 +108,19 @@ def code_breakdown_long(index: DataFrame, spec: IndexSpec = DEFAULT_SPEC,
                      F.col(f"code_{code}").cast("long").alias("event_count"))
             for code, label in spec.code_labels])).alias("_c"))
     return stacked.select(*by, "date", "_c.root_code", "_c.label", "_c.event_count")
+
+
+def month_incidents(collapsed: DataFrame, ledger: DataFrame, top: int = 5) -> DataFrame:
+    """The most reported events of every index month, to explain its value with an article link.
+
+    An event's rank is one more than the number of the month's events with more mentions, so
+    events tied at the cut all stay. Only events that count in the index take part. Spark keeps
+    each task's best ranks before the shuffle, so a busy month does not travel whole.
+    """
+    months = sr.period_volume(ledger).where("feed_total > 0").select("date")
+    events = ev.drop_unscored(collapsed).withColumn("date", event_month(parse_yyyymmdd("sqldate")))
+    busiest = Window.partitionBy("date").orderBy(F.col("num_mentions").desc())
+    ranked = (events.join(F.broadcast(months), "date", "left_semi")
+              .withColumn("rank", F.rank().over(busiest)).where(F.col("rank") <= top))
+    return ranked.select("date", F.col("rank").cast("bigint").alias("rank"), *EVENT_KEY,
+                         "root_code", "num_mentions", "source_url")

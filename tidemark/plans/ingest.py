@@ -224,6 +224,11 @@ def refresh_index(spark: SparkSession, state: StatePaths, spec: IndexSpec = DEFA
     return st.read_index(spark, state.index, spec, by)
 
 
+def compact(spark: SparkSession, state: StatePaths, today: dt.date) -> int:
+    """Fold the store's commits of all months before today's into one each; returns the days moved."""
+    return st.compact_store(spark, state.store, state.ledger, today.replace(day=1))
+
+
 def daily_update(spark: SparkSession, listing: DataFrame, lines: Lines, state: StatePaths,
                  start: dt.date, today: dt.date, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
     """The scheduled run: ingest new days onto the state, rebuild and publish the index."""

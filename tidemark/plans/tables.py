@@ -108,6 +108,10 @@ def run_lateness_profile(spark: SparkSession, tables: str) -> DataFrame:
     return fl.lateness_profile(feed(spark, tables))
 
 
+def run_keyword_review(spark: SparkSession, tables: str) -> DataFrame:
+    return fl.keyword_review(feed(spark, tables))
+
+
 def run_coerce_measures(spark: SparkSession, tables: str) -> DataFrame:
     return ev.coerce_measures(feed(spark, tables)).select(
         "file_date", "line_no", "goldstein", "num_mentions")
@@ -200,9 +204,10 @@ def run_code_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_attach_code_counts(spark: SparkSession, tables: str) -> DataFrame:
-    counts = sr.code_counts(ix.scored_events(collapsed(spark, tables)))
-    months = _attached(spark, tables).select("date")
-    return sr.attach_code_counts(months, counts)
+    """Per-code event counts of every index month, from the aggregation that gives its totals."""
+    months = ix.monthly_with_volume(collapsed(spark, tables),
+                                    sr.period_volume(ledger(spark, tables)))
+    return months.select("date", *DEFAULT_SPEC.code_columns)
 
 
 def run_build_index(spark: SparkSession, tables: str) -> DataFrame:
@@ -214,6 +219,10 @@ def run_restate_severity(spark: SparkSession, tables: str) -> DataFrame:
                                     RESTATED_SEVERITY)
 
 
+def run_month_incidents(spark: SparkSession, tables: str, top: int = 5) -> DataFrame:
+    return ix.month_incidents(collapsed(spark, tables), ledger(spark, tables), top)
+
+
 # ----------------------------------------------------------------- index views
 
 def run_filter_range(spark: SparkSession, tables: str, start: D = D(2019, 6, 15),

@@ -69,11 +69,3 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one run's state."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count as a number."""
-    try:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        return 200

@@ -7,8 +7,10 @@ Day ledger
     CSV with header ``date,total_events,status``. A run commits its rows as a
     ``commit=<id>`` folder with the same id, after its store folder is complete; ids
     sort in commit order. Readers keep, per day, the row of the earliest commit.
+    Closed months can be compacted into one commit each (``compact_store``).
 Published index
-    One CSV file with header, in date order, replaced on every rebuild.
+    One folder per version: a CSV file with header in date order, or Parquet for keyed
+    indexes. The folder ``current`` names the version that readers take.
 
 A reader takes each day's partials only from the commit that won that day in the ledger.
 A run stopped after writing its store folder but before its ledger commit is therefore
@@ -18,6 +20,7 @@ ledger reads as empty, with its columns.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Sequence
 
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.days import LEDGER_SCHEMA, dedupe_ledger
-from tidemark.operators.events import PARTIAL_SCHEMA, collapse_partials
+from tidemark.operators.events import PARTIAL_SCHEMA, collapse_partials, fold_partials
 from tidemark.spec import DEFAULT_SPEC, IndexSpec
 
 LEDGER_COMMIT_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("commit", T.StringType())])
@@ -45,6 +48,9 @@ def _read_or_empty(spark: SparkSession, schema: T.StructType, read) -> DataFrame
 # ---------------------------------------------------------------- event store
 
 STORE_SCHEMA = T.StructType(PARTIAL_SCHEMA.fields + [T.StructField("commit", T.StringType())])
+COMPACTION_SCHEMA = T.StructType([T.StructField("file_date", T.DateType()),
+                                  T.StructField("commit", T.StringType()),
+                                  T.StructField("month_commit", T.StringType())])
 
 
 def write_store_commit(partials: DataFrame, path: str, commit_id: str | None = None) -> str:
@@ -65,15 +71,63 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                           lambda: spark.read.schema(STORE_SCHEMA).parquet(path))
 
 
+def _months_path(store: str) -> str:
+    return f"{store}-months"
+
+
+def read_compactions(spark: SparkSession, store: str) -> DataFrame:
+    """One row per compacted day: the commit that held it and the monthly one that does now."""
+    return _read_or_empty(spark, COMPACTION_SCHEMA,
+                          lambda: spark.read.schema(COMPACTION_SCHEMA).parquet(f"{store}-moves"))
+
+
+def _winning_days(spark: SparkSession, ledger: str) -> DataFrame:
+    return read_ledger_winners(spark, ledger).select(F.col("date").alias("file_date"), "commit")
+
+
 def committed_partials(spark: SparkSession, store: str, ledger: str) -> DataFrame:
     """Stored partials from the commit that won each day in the ledger.
 
-    The ledger has one row per day, a size bounded by the calendar, so the semi-join
-    broadcasts it to the store scan.
+    Compacted days come from their month's commit. Ledger and compactions have one row per
+    day, a size bounded by the calendar: their commit ids become literals, so no other folder
+    is opened, and the semi-join broadcasts the days.
     """
-    won = read_ledger_winners(spark, ledger).select(
-        F.col("date").alias("file_date"), F.col("commit"))
-    return read_store(spark, store).join(F.broadcast(won), ["file_date", "commit"], "left_semi")
+    moved = read_compactions(spark, store)
+    loose = _winning_days(spark, ledger).join(moved, ["file_date", "commit"], "left_anti")
+    ids = [r[0] for r in loose.select("commit").distinct().collect()]
+    months = [r[0] for r in moved.select("month_commit").distinct().collect()]
+    daily = (read_store(spark, store).where(F.col("commit").isin(ids))
+             .join(F.broadcast(loose), ["file_date", "commit"], "left_semi"))
+    monthly = read_store(spark, _months_path(store)).where(F.col("commit").isin(months))
+    return daily.unionByName(monthly)
+
+
+def compact_store(spark: SparkSession, store: str, ledger: str, before: dt.date) -> int:
+    """Fold the committed days before a date into one commit per month; returns the days moved.
+
+    The monthly commits are written first, then one file that says which days they hold.
+    Until that file exists readers use the daily commits, afterwards the monthly ones, so a run
+    stopped at any point loses and doubles nothing. Days already moved are left alone. The
+    replaced folders stay on disk, unread.
+    """
+    days = (_winning_days(spark, ledger).where(F.col("file_date") < F.lit(before))
+            .join(read_compactions(spark, store), ["file_date", "commit"], "left_anti")
+            .withColumn("month_commit", F.concat(F.lit(f"{new_commit_id()}-"),
+                                                 F.date_format("file_date", "yyyyMM"))))
+    # One row per day; held as rows so that both writes see the same days.
+    rows = days.select(*COMPACTION_SCHEMA.names).collect()
+    if not rows:
+        return 0
+    days = spark.createDataFrame(rows, COMPACTION_SCHEMA)
+    partials = (read_store(spark, store)
+                .where(F.col("commit").isin(sorted({r["commit"] for r in rows})))
+                .join(F.broadcast(days), ["file_date", "commit"]))
+    # Partials of one event from several months stay apart, one in each month's commit.
+    folded = fold_partials(partials, ("month_commit",), keep=("month_commit",))
+    (folded.withColumnRenamed("month_commit", "commit").hint("rebalance", "commit")
+     .write.mode("append").partitionBy("commit").parquet(_months_path(store)))
+    days.repartition(1).write.mode("append").parquet(f"{store}-moves")
+    return len(rows)
 
 
 def read_events(spark: SparkSession, store: str, ledger: str | None = None) -> DataFrame:
@@ -146,26 +200,33 @@ def index_schema(spec: IndexSpec = DEFAULT_SPEC, by: Sequence[str] = ()) -> T.St
 
 
 def publish_index(index: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Write the index as CSV with header, rows in (series, date) order, replacing any old one.
+    """Write the index as a new version in (series, date) order, then make it the current one.
 
-    A single series holds one row per month, a size the calendar bounds, so it is one file
-    written by one task. Keyed indexes grow with the number of series: they are range
-    partitioned by (series keys, date), so the part files, read in name order, hold the
-    rows in order and no task writes more than its range.
+    A single series holds one row per month, a size the calendar bounds, so it is one CSV file
+    with header. Keyed indexes grow with the number of series and are Parquet, range partitioned,
+    so that keys keep every space, quote and line break. The version's name is written last, as
+    one file: a run that fails before leaves the former index as it was. Former versions stay.
     """
-    ordered = (index.repartitionByRange(*by, "date") if by else index.repartition(1))
-    (ordered.sortWithinPartitions(*by, "date")
-     .write.mode("overwrite")
-     .option("header", True)
-     .option("dateFormat", "yyyy-MM-dd")
-     .csv(path))
+    version = new_commit_id()
+    folder = f"{path}/version={version}"
+    if by:
+        index.repartitionByRange(*by, "date").sortWithinPartitions(*by, "date").write.parquet(folder)
+    else:
+        (index.repartition(1).sortWithinPartitions("date")
+         .write.option("header", True).option("dateFormat", "yyyy-MM-dd").csv(folder))
+    name = index.sparkSession.range(0, 1, 1, 1).select(F.lit(version).alias("value"))
+    name.write.mode("append").text(f"{path}/current")
 
 
 def read_index(spark: SparkSession, path: str, spec: IndexSpec = DEFAULT_SPEC,
                by: Sequence[str] = ()) -> DataFrame:
-    """The published index read back with explicit types; empty cells read as NULL."""
+    """The current version of the index with explicit types; empty CSV cells read as NULL."""
+    names = T.StructType([T.StructField("value", T.StringType())])
+    current = _read_or_empty(spark, names, lambda: spark.read.text(f"{path}/current"))
+    version = current.agg(F.max("value")).first()[0]
     schema = index_schema(spec, by)
-    return _read_or_empty(
-        spark, schema,
-        lambda: spark.read.schema(schema).option("header", True)
-        .option("dateFormat", "yyyy-MM-dd").csv(path))
+    if version is None:
+        return spark.createDataFrame([], schema)
+    folder, reader = f"{path}/version={version}", spark.read.schema(schema)
+    return reader.parquet(folder) if by else reader.option("header", True).option(
+        "dateFormat", "yyyy-MM-dd").csv(folder)

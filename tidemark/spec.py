@@ -106,7 +106,6 @@ class IndexSpec:
     band_quantiles: tuple[float, ...] = BAND_QUANTILES
     band_labels: tuple[str, ...] = BAND_LABELS
     stale_after_days: int = 45
-    chunk_days: int = 200
     code_labels: tuple[tuple[str, str], ...] = ROOT_CODE_LABELS
     landing_folder: str = "landing/events/"
     archive_suffix: str = ".export.CSV.zip"
