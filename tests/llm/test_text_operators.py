@@ -180,6 +180,52 @@ def test_language_model_predicts_held_out_word_order(spark):
     assert len(rows) == 20 and all(r["score"] > 0.65 * r["base_score"] for r in rows)
 
 
+def test_language_model_keeps_rare_contexts_of_a_large_corpus(spark):
+    # Made-up words: phrases seen a few times each, far below one in 10,000 tokens.
+    rng = random.Random(4)
+    texts = [[f"w{int(rng.paretovariate(0.7)) % 3000}" for _ in range(700)] for _ in range(120)]
+    for k in range(200):
+        for text in rng.sample(texts, 7):
+            text += [f"first{k}", f"middle{k % 2}", f"last{k}"]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = suffix_tree_lm.score_documents(frame.repartition(4), F.col("doc_id") % 4 == 0).collect()
+
+    texts = [t + [None] for t in texts]
+    runs = Counter(tuple(t[i:i + k]) for j, t in enumerate(texts) if j % 4
+                   for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    n = sum(c for run, c in runs.items() if len(run) == 1)
+    unseen = (sum(c == 1 for run, c in runs.items() if len(run) == 1) + 1) / (n + 2)
+    tree = {}
+
+    def probability(context, word, root):
+        if not context:
+            return root
+        shorter = probability(context[1:], word, root)
+        following, left_over = tree.get(context, ({}, 1))
+        return following.get(word, 0) + left_over * shorter
+
+    for length in (1, 2):
+        found = {}
+        for run, c in runs.items():
+            if len(run) == length + 1 and c >= 2:
+                found.setdefault(run[:-1], {})[run[-1]] = c
+        for context, following in found.items():
+            size = runs[context]
+            p = {w: probability(context[1:], w, runs[w,] / n) for w in following}
+            rest = max(1 - sum(following.values()) / size, 1e-12)
+            gain = (sum(c * np.log(c / size / p[w]) for w, c in following.items())
+                    + size * rest * np.log(rest / max(1 - sum(p.values()), 1e-12)))
+            if gain >= 20:
+                probs = {w: (c - 0.75) / size for w, c in following.items()}
+                tree[context] = probs, 1 - sum(probs.values())
+    assert {len(c) for c in tree if runs[c] < 1e-4 * n} == {1, 2} and len(got) == len(texts)
+    for r in got:
+        text = texts[r["doc_id"]]
+        root = [(1 - unseen) * runs[w,] / n or unseen for w in text]
+        assert r["score"] == pytest.approx(sum(
+            np.log10(probability(tuple(text[max(i - 2, 0):i]), w, root[i])) for i, w in enumerate(text)))
+
+
 def test_quality_rejects_shouting_and_keeps_held_out_prose(spark):
     rng = random.Random(9)
     prose = lambda: " ".join(rng.choices(["thing", "other", "nation", "there", "inner", "sea"], k=80))
