@@ -180,6 +180,16 @@ def test_language_model_predicts_held_out_word_order(spark):
     assert len(rows) == 20 and all(r["score"] > 0.65 * r["base_score"] for r in rows)
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    texts = {1: "Well, the red fox ran over the hill.", 2: "red fox", 3: "the fox is red and ran away", 4: "Fox"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Red fox!"), (2, "fox"), (3, "the red fox ran"), (4, "")],
+                                  "item_id long, text string")
+    got = decontaminate.contaminated(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [
+        (1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (3, 2), (4, 2)]
+
+
 def test_language_model_keeps_rare_contexts_of_a_large_corpus(spark):
     # Made-up words: phrases seen a few times each, far below one in 10,000 tokens.
     rng = random.Random(4)

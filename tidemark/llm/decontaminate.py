@@ -35,12 +35,24 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8,
     """Pairs of a document and a test item of which it holds a share of at least
     ``containment``, counted in distinct shingles of ``words`` words.
 
+    An item of fewer words is sought whole, among document runs of its own word count.
     The sketches find candidates in whole documents of any length; their exact shingle sets
     decide. Only the matching hashes are shuffled. Items or documents without words match
     nothing; repeated items each match; rows with a NULL id take no part.
 
     Returns doc_id, item_id, n_shared, n_shingles, containment.
     """
+    size = F.size(word_shingles(whole_text(), 1))
+    short = [n for n, in items.select(size.alias("n")).where(F.col("n").between(1, words - 1))
+             .distinct().collect()]
+    found = _contaminated(docs, items.where(size >= words), containment, words)
+    for n in sorted(short):
+        found = found.unionAll(_contaminated(docs, items.where(size == n), containment, n))
+    return found
+
+
+def _contaminated(docs: DataFrame, items: DataFrame, containment: float, words: int) -> DataFrame:
+    """``contaminated`` for items of at least ``words`` words."""
     sketches = saved(item_sketches(items, containment, words))
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", whole_text().alias("text"))
     hashes = lambda t: t.select("doc_id", F.explode(word_shingles(F.col("text"), words)).alias("h"))
