@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import decontaminate, exact_dedup, jaccard_join, line_dedup, pieces, quality, repeats, suffix_tree_lm
+from tidemark.llm import (decontaminate, exact_dedup, jaccard_join, line_dedup, nearest, pieces, quality, repeats,
+                          resampling, source_audit, suffix_tree_lm)
 from tidemark.llm.columns import whole_text
 from pyspark.sql import functions as F
 
@@ -70,3 +71,20 @@ def run_remove_repeats(spark: SparkSession, tables: str) -> DataFrame:
     done = repeats.remove_repeats(table(spark, tables, "documents"))
     return done.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_largest_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth id."""
+    found = nearest.largest_products(table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def run_resample(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn by likeness to the benchmark's texts."""
+    done = resampling.resample(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+    return done.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def run_audit_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How the sources of every language differ in their words."""
+    return source_audit.audit_sources(table(spark, tables, "documents"))
