@@ -5,7 +5,7 @@ actor pair, full code, place). Collapsing keeps one row per key: the mean score,
 mentions and, per column, the first non-null value in (file_date, line_no) order.
 
 To merge later batches exactly, the event store keeps *partials* rather than finished rows:
-score sum and count, mention sum, and for every first-value column the (file_date, line_no,
+score sum and count, mention sum, number of reports, and for every first-value column the (file_date, line_no,
 value) of its first non-null report. Partials fold with ``sum`` and ``min``, which Spark
 aggregates map-side before the shuffle, so a key holding a third of all rows still sends
 only one partial row per map task across the network.
@@ -54,7 +54,8 @@ PARTIAL_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in EVENT_KEY]
     + [T.StructField("score_sum", T.DoubleType()),
        T.StructField("score_n", T.LongType()),
-       T.StructField("mentions", T.DoubleType())]
+       T.StructField("mentions", T.DoubleType()),
+       T.StructField("reports", T.LongType())]
     + [T.StructField(f"first_{c}", _FIRST) for c in FIRST_VALUE_COLUMNS]
     + [T.StructField("first_seen", _SEEN),
        T.StructField("file_date", T.DateType())]
@@ -88,6 +89,7 @@ def as_partials(coerced: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         g.alias("score_sum"),
         F.when(g.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("score_n"),
         F.col("num_mentions").alias("mentions"),
+        F.lit(1).cast("long").alias("reports"),
         *[_first(c).alias(f"first_{c}") for c in FIRST_VALUE_COLUMNS],
         F.struct(F.col("file_date").alias("file_date"),
                  F.col("line_no").alias("line_no")).alias("first_seen"),
@@ -107,6 +109,7 @@ def fold_partials(partials: DataFrame, extra_keys: Sequence[str] = (),
         F.sum("score_sum").alias("score_sum"),
         F.sum("score_n").alias("score_n"),
         F.sum("mentions").alias("mentions"),
+        F.sum("reports").alias("reports"),
         *[F.min(f"first_{c}").alias(f"first_{c}") for c in FIRST_VALUE_COLUMNS],
         F.min("first_seen").alias("first_seen"),
     ]

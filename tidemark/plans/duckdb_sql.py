@@ -69,10 +69,10 @@ def _first(col: str) -> str:
             f"FILTER (WHERE {col} IS NOT NULL) AS {col}")
 
 
-def collapsed_events_from(source: str) -> str:
-    """Collapsed events of relevant rows held in ``source``."""
+def collapsed_events_from(source: str, by: str = "") -> str:
+    """Collapsed events of relevant rows held in ``source``, separately for each value of ``by``."""
     return f"""
-      SELECT {KEY},
+      SELECT {by}{KEY},
         {_first('root_code')},
         avg(g) AS goldstein,
         sum(m) AS num_mentions,
@@ -80,7 +80,7 @@ def collapsed_events_from(source: str) -> str:
         min(file_date) AS file_date
       FROM (SELECT *, {_num('goldstein')} AS g,
                    coalesce({_num('num_mentions')}, 1.0) AS m FROM {source})
-      GROUP BY {KEY}"""
+      GROUP BY {by}{KEY}"""
 
 
 def _keys_eq(by, a: str, b: str) -> str:
@@ -315,6 +315,32 @@ DYAD_INDEX_SQL = "WITH " + _index_ctes(by=("a1_country", "a2_country")) + " " +
 PLACE_INDEX_SQL = "WITH " + _index_ctes(by=("action_geo",)) + " " + _index_select(("action_geo",))
 ROOT_CODE_INDEX_SQL = "WITH " + _index_ctes(by=("root_code",)) + " " + _index_select(("root_code",))
 
+WITHDRAWN_DAYS_SQL = f"""WITH rel AS (
+  SELECT *, file_date BETWEEN DATE '2020-03-01' AND DATE '2020-03-31' AS bad
+  FROM feed_events WHERE {relevant_where()}),
+touched AS (SELECT DISTINCT {KEY} FROM rel WHERE bad),
+rest AS ({collapsed_events_from('(SELECT * FROM rel WHERE NOT bad)')})
+SELECT {', '.join(f't.{k}' for k in KEY.split(', '))},
+  CASE WHEN r.file_date IS NULL THEN 'removed' ELSE 'kept' END AS change,
+  r.goldstein, r.num_mentions, r.root_code, r.source_url, r.file_date
+FROM touched t LEFT JOIN rest r ON {_keys_eq(KEY.split(', '), 't', 'r')}"""
+
+# Every vintage and every left-out outlet collapses its own copy of the rows.
+INDEX_VINTAGES_SQL = f"""WITH vintages AS (
+  SELECT DISTINCT last_day(file_date) AS vintage FROM feed_events),
+known AS (SELECT v.vintage, f.* FROM vintages v
+          JOIN (SELECT * FROM feed_events WHERE {relevant_where()}) f ON f.file_date <= v.vintage),
+{_index_ctes(by=("vintage",), events_source=f"({collapsed_events_from('known', 'vintage, ')})")}
+SELECT vintage, date, conflict_events, feed_total, index_value, index_smooth, category FROM idx"""
+
+INDEX_WITHOUT_OUTLET_SQL = f"""WITH heard AS (
+  SELECT *, nullif(lower(regexp_extract(source_url, '://([^/?#]*)', 1)), '') AS host
+  FROM feed_events WHERE {relevant_where()}),
+outlets AS (SELECT DISTINCT host AS outlet FROM heard WHERE host IS NOT NULL),
+others AS (SELECT o.outlet, h.* FROM outlets o JOIN heard h ON h.host IS DISTINCT FROM o.outlet),
+{_index_ctes(by=("outlet",), events_source=f"({collapsed_events_from('others', 'outlet, ')})")}
+SELECT outlet, date, conflict_events, index_value, category FROM idx"""
+
 # --------------------------------------------------------------------------- index views
 
 INDEX_IN_RANGE_SQL = f"""WITH {_index_ctes()}
@@ -560,6 +586,8 @@ QUERIES = {
     "keyed_index_by_dyad": DYAD_INDEX_SQL,
     "keyed_index_by_place": PLACE_INDEX_SQL,
     "keyed_index_by_code": ROOT_CODE_INDEX_SQL,
+    "index_vintages": INDEX_VINTAGES_SQL,
+    "index_without_outlet": INDEX_WITHOUT_OUTLET_SQL,
     "filter_range": INDEX_IN_RANGE_SQL,
     "smooth_components": COMPONENTS_SMOOTHED_IN_RANGE_SQL,
     "latest_change": LATEST_CHANGE_SQL,
@@ -594,4 +622,5 @@ QUERIES = {
     "backfill_chunked": COMMITTED_LANDING_DAYS_SQL,
     "stream_ingest": COMMITTED_LANDING_DAYS_SQL,
     "daily_update": UPDATED_INDEX_SQL,
+    "withdraw_days": WITHDRAWN_DAYS_SQL,
 }

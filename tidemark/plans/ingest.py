@@ -92,6 +92,7 @@ def day_aggregate(feed: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
         F.sum("score_sum").alias("score_sum"),
         F.sum("_scored").alias("score_n"),
         F.sum("mentions").alias("mentions"),
+        F.sum(F.when(F.col("_rel"), F.col("_n"))).alias("reports"),
         *[F.min(f"first_{c}").alias(f"first_{c}") for c in ev.FIRST_VALUE_COLUMNS],
         F.min("first_seen").alias("first_seen"))
 
@@ -112,9 +113,30 @@ def lines_of_days(days: DataFrame, listing: DataFrame, lines: Lines,
     return lines(names) if callable(lines) else lines.where(F.col("file_name").isin(names))
 
 
+def commit_days(days: DataFrame, feed: DataFrame, state: StatePaths, spec: IndexSpec = DEFAULT_SPEC,
+                replace: bool = False, rows_expected: bool = False) -> None:
+    """Commit days (date, status) with their decoded feed rows: first the store, then the ledger.
+
+    A day with status ``ok`` and no rows gets a total of 0, or with ``rows_expected`` the status
+    ``missing``. With ``replace`` the ledger rows take the place of those that the days have
+    already.
+    """
+    agg = day_aggregate(feed, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        partials = agg.where(F.col("_rel")).select(*[f.name for f in ev.PARTIAL_SCHEMA.fields])
+        cid = st.write_store_commit(partials, state.store, st.new_commit_id(replace))
+        volume = agg.groupBy(F.col("file_date").alias("date")).agg(F.sum("n_rows").alias("n"))
+        total = F.when(F.col("status") == "ok", F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0))
+        status = F.when(F.col("n").isNull() & F.lit(rows_expected), "missing").otherwise(F.col("status"))
+        st.write_ledger_commit(days.join(volume, "date", "left").select(
+            "date", total.cast("long").alias("total_events"), status.alias("status")), state.ledger, cid)
+    finally:
+        agg.unpersist()
+
+
 def ingest_ready_days(spark: SparkSession, ready: DataFrame, listing: DataFrame, lines: Lines,
-                      state: StatePaths, spec: IndexSpec = DEFAULT_SPEC) -> bool:
-    """Commit the given ready days: store partitions first, then one ledger commit.
+                      state: StatePaths, spec: IndexSpec = DEFAULT_SPEC, replace: bool = False) -> bool:
+    """Read the given ready days' archives and commit the days (see ``commit_days``).
 
     A day whose archive turns out to be damaged when read is recorded as missing. Returns
     False when there was nothing to commit.
@@ -124,31 +146,10 @@ def ingest_ready_days(spark: SparkSession, ready: DataFrame, listing: DataFrame,
         if ready.isEmpty():
             return False
         ok_days = ready.where(F.col("status") == "ok").select("date")
-        judged = ready
         own = lines_of_days(ok_days, listing, lines, spec)
-        scanned = ar.scan_archives(ok_days, listing, own, spec)
-        if "error" in own.columns:
-            # One row per damaged archive; only the pending days' archives are read for it.
-            damaged = [r[0] for r in scanned.where("error is not null")
-                       .select("file_date").distinct().collect()]
-            judged = ready.withColumn("status", F.when(
-                F.col("date").isin(damaged), "missing").otherwise(F.col("status")))
-        agg = day_aggregate(ar.decode_day_lines(scanned), spec).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            partials = agg.where(F.col("_rel")).select(
-                *[f.name for f in ev.PARTIAL_SCHEMA.fields])
-            cid = st.write_store_commit(partials, state.store)
-            volume = agg.groupBy(F.col("file_date").alias("date")).agg(
-                F.sum("n_rows").alias("n"))
-            ledger_rows = judged.join(volume, "date", "left").select(
-                "date",
-                F.when(F.col("status") == "ok", F.coalesce(F.col("n"), F.lit(0)))
-                .otherwise(F.lit(0)).cast("long").alias("total_events"),
-                "status")
-            st.write_ledger_commit(ledger_rows, state.ledger, cid)
-        finally:
-            agg.unpersist()
+        feed = ar.decode_day_lines(ar.scan_archives(ok_days, listing, own, spec))
+        # Archives read as files have some text unless they are damaged.
+        commit_days(ready, feed, state, spec, replace, rows_expected="error" in own.columns)
         return True
     finally:
         ready.unpersist()
@@ -236,6 +237,100 @@ def daily_update(spark: SparkSession, listing: DataFrame, lines: Lines, state: S
     return refresh_index(spark, state, spec)
 
 
+def ingest_archives(spark: SparkSession, archives: DataFrame, state: StatePaths,
+                    spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
+    """Load every day from the earliest to the latest of archives kept as rows; returns the ledger.
+
+    ``archives`` has ``file_name`` and ``content``, the bytes of the zip. Days without an archive
+    in that range count as missing. Only the names are read to plan the run, and only the content
+    of days that the ledger lacks.
+    """
+    names = archives.select("file_name")
+    first, last = ar.stamp_arrival(names, spec).agg(F.min("file_date"), F.max("file_date")).first()
+    if first is None:
+        return st.read_ledger(spark, state.ledger)
+    settled = last + dt.timedelta(days=spec.publication_grace_days + 1)
+    return backfill(spark, ar.listing_by_name(names, spec), ar.lines_from_table(archives), state,
+                    first, last, settled, chunk_days=None, spec=spec)
+
+
+def day_report(spark: SparkSession, state: StatePaths) -> DataFrame:
+    """The ledger with the number of relevant reports that each day brought to the store."""
+    reports = (st.partials_by_day(spark, state.store, state.ledger)
+               .groupBy(F.col("file_date").alias("date")).agg(F.sum("reports").alias("n")))
+    return st.read_ledger(spark, state.ledger).join(reports, "date", "left").select(
+        "date", "status", "total_events", F.coalesce("n", F.lit(0)).alias("relevant_events"))
+
+
+def index_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Volume, events, value and band of every month in two versions of the index, side by side."""
+    columns = ("feed_total", "conflict_events", "index_value", "category")
+    old, new = (df.select("date", *[F.col(c).alias(f"{c}_{name}") for c in columns])
+                for df, name in ((before, "before"), (after, "after")))
+    return old.join(new, "date", "full").select(
+        "date", *[f"{c}_{name}" for c in columns for name in ("before", "after")])
+
+
+def late_days(spark: SparkSession, listing: DataFrame, state: StatePaths,
+              spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
+    """Days that the ledger has as missing though a readable archive is listed by now."""
+    missing = st.read_ledger(spark, state.ledger).where("status = 'missing'").select("date")
+    return ar.archive_for_days(missing, listing, spec).where("readable").select(
+        "date", F.lit("ok").alias("status"))
+
+
+def repair_late_days(spark: SparkSession, listing: DataFrame, lines: Lines | None, state: StatePaths,
+                     spec: IndexSpec = DEFAULT_SPEC, feed: DataFrame | None = None) -> DataFrame:
+    """Ingest days once recorded as missing whose archive has landed since; returns ``index_changes``.
+
+    The days' reports join the store, then new ledger rows replace the old ones, then the index is
+    restated. A run stopped in between changes nothing that readers see, and can be run again.
+    Without late days nothing is written. ``feed`` gives rows that are decoded already, in place
+    of ``lines``.
+    """
+    shared_root(spark)
+    before = st.read_index(spark, state.index, spec)
+    late = late_days(spark, listing, state, spec).checkpoint()
+    days = [r["date"] for r in late.collect()]  # at most one a calendar day
+    if not days:
+        return index_changes(before, before)
+    if feed is None:
+        ingest_ready_days(spark, late, listing, lines, state, spec, replace=True)
+    else:
+        commit_days(late, feed.where(F.col("file_date").isin(days)), state, spec, replace=True)
+    return index_changes(before, refresh_index(spark, state, spec))
+
+
+def withdraw_days(spark: SparkSession, state: StatePaths, start: dt.date, end: dt.date,
+                  spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
+    """Take days found faulty out of store, ledger and index; returns the events they reported.
+
+    The days stay in the ledger as missing with a total of 0, so no later run loads them again.
+    ``change`` is ``removed`` if no other day reports the event, else ``kept``, with the values
+    that the other days give it. The rest of the history is not loaded again. A stopped run can be
+    repeated; a second run finds no reports of these days any more.
+    """
+    shared_root(spark)
+    own = st.partials_by_day(spark, state.store, state.ledger, start, end).select(*EVENT_KEY)
+    touched = own.distinct().checkpoint()
+    days = st.read_ledger(spark, state.ledger).where(
+        F.col("date").between(F.lit(start), F.lit(end))).select("date", F.lit("missing").alias("status"))
+    empty = spark.createDataFrame([], ar.FEED_SCHEMA)
+    commit_days(days.checkpoint(), empty, state, spec, replace=True)
+    refresh_index(spark, state, spec)
+
+    # Grouping instead of a join, as NULL is a value like others in an event's key.
+    values = [c for c in ev.COLLAPSED_COLUMNS if c not in EVENT_KEY]
+    rest = st.read_events(spark, state.store, state.ledger).select("*", F.lit(False).alias("_own"))
+    both = rest.unionByName(touched.withColumn("_own", F.lit(True)), allowMissingColumns=True)
+    merged = both.groupBy(*EVENT_KEY).agg(
+        F.bool_or("_own").alias("_own"), F.count_if(~F.col("_own")).alias("_left"),
+        *[F.max(c).alias(c) for c in values])
+    change = F.when(F.col("_left") > 0, "kept").otherwise("removed").alias("change")
+    return merged.where("_own").select(
+        *EVENT_KEY, change, "goldstein", "num_mentions", "root_code", "source_url", "file_date")
+
+
 def refilter_backfill(spark: SparkSession, feed: DataFrame, state: StatePaths,
                       spec: IndexSpec) -> DataFrame:
     """Re-extract all history under a changed definition into fresh state; rebuild the index."""

@@ -25,6 +25,7 @@ from tidemark.operators import series as sr
 from tidemark.operators import views as vw
 from tidemark.plans import index as ix
 from tidemark.plans import ingest as ing
+from tidemark.plans import replays as rp
 from tidemark.plans import scenarios as sc
 from tidemark.session import fresh_location
 from tidemark.sources import archives as ar
@@ -335,6 +336,14 @@ def run_scenario_headlines(spark: SparkSession, tables: str, start: D = REVIEW_S
                                  read_table(spark, tables, "weight_sets"), start, end)
 
 
+def run_index_vintages(spark: SparkSession, tables: str) -> DataFrame:
+    return rp.index_vintages(relevant(spark, tables), ledger(spark, tables))
+
+
+def run_index_without_outlet(spark: SparkSession, tables: str) -> DataFrame:
+    return rp.index_without_outlet(relevant(spark, tables), ledger(spark, tables))
+
+
 # ----------------------------------------------------------------- days and archives
 
 def run_calendar_spine(spark: SparkSession, tables: str) -> DataFrame:
@@ -429,6 +438,21 @@ def run_ingest_increment(spark: SparkSession, tables: str, start: D = LANDING_ST
     return ing.ingest_increment(spark, listing, lines, state, start, today)
 
 
+def run_ingest_zip_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Days, statuses and counts after loading the zip archives themselves into an empty state."""
+    state = ing.StatePaths(fresh_location(spark, "zips"))
+    ing.ingest_archives(spark, read_table(spark, tables, "archive_zips"), state)
+    return ing.day_report(spark, state)
+
+
+def run_withdraw_days(spark: SparkSession, tables: str, start: D = D(2020, 3, 1),
+                      end: D = D(2020, 3, 31)) -> DataFrame:
+    """The events that a month of withdrawn archives reported, and what is left of them."""
+    state = _seeded(spark, tables)
+    ing.refresh_index(spark, state)
+    return ing.withdraw_days(spark, state, start, end)
+
+
 def run_backfill_chunked(spark: SparkSession, tables: str, start: D = LANDING_START,
                          today: D = LANDING_TODAY, chunk_days: int = 5) -> DataFrame:
     listing, lines = _landing(spark, tables)

@@ -126,42 +126,57 @@ def decode_day_lines(scanned: DataFrame) -> DataFrame:
 _LINES_PER_BATCH = 65536
 
 
-def _unzip_first_member(batches):
-    """Arrow batches of (path, content) to (path, line_no, line, error) rows.
+def _lines_of(content: bytes):
+    """The lines of a zip's first member in batches, none of them before all are known to be sound.
 
-    Input batches are bounded in bytes by Spark's Arrow settings; archives are taken out
-    of them one at a time, so only one archive's bytes and text are held in Python.
+    The member is unpacked twice as a stream, first to test checksum, encoding and content and
+    then for its lines, so memory holds the packed bytes and one batch whatever the text's size.
+    Lines end at line feeds only. A line that is a mere carriage return counts as empty.
     """
     import io
     import zipfile
+    from itertools import batched
+
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        first = archive.namelist()[0]
+
+        def lines():
+            with archive.open(first) as member:
+                for line in io.TextIOWrapper(member, "utf-8", newline="\n"):
+                    line = line.removesuffix("\n")
+                    yield "" if line == "\r" else line
+
+        if sum(line != "" for line in lines()) == 0:
+            raise ValueError("no line has any text")
+        yield from batched(lines(), _LINES_PER_BATCH)
 
+
+def _unzip_first_member(batches):
+    """Arrow batches of (path, content) to (path, line_no, line, error) rows.
+
+    Input batches are bounded in bytes by Spark's Arrow settings; archives are taken out
+    of them one at a time.
+    """
     import pyarrow as pa
 
-    out_schema = pa.schema([("path", pa.string()), ("line_no", pa.int64()),
-                            ("line", pa.string()), ("error", pa.string())])
+    names = ["path", "line_no", "line", "error"]
     for batch in batches:
-        paths, contents = batch.column("path"), batch.column("content")
-        for i in range(batch.num_rows):
-            path = paths[i].as_py()
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            path, done = path.as_py(), 0
             try:
-                with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as zf:
-                    names = zf.namelist()
-                    if not names:
-                        raise zipfile.BadZipFile("no entries")
-                    text = zf.read(names[0]).decode("utf-8")
+                for lines in _lines_of(content.as_py()):
+                    n = len(lines)
+                    yield pa.record_batch(
+                        [pa.array([path] * n), pa.array(range(done + 1, done + n + 1), pa.int64()),
+                         pa.array(lines), pa.array([None] * n, pa.string())], names)
+                    done += n
             except Exception:
-                yield pa.record_batch([[path], [None], [None], ["unreadable"]], schema=out_schema)
-                continue
-            lines = text.split("\n")
-            del text
-            if lines and lines[-1] == "":
-                lines.pop()
-            for lo in range(0, len(lines), _LINES_PER_BATCH):
-                chunk = lines[lo:lo + _LINES_PER_BATCH]
-                n = len(chunk)
+                # Broken zips fail in many ways. The first pass meets every fault of the content.
+                if done:
+                    raise
                 yield pa.record_batch(
-                    [[path] * n, list(range(lo + 1, lo + n + 1)), chunk, [None] * n],
-                    schema=out_schema)
+                    [pa.array([path]), pa.array([None], pa.int64()), pa.array([None], pa.string()),
+                     pa.array(["unreadable"])], names)
 
 
 def lines_from_files(files: DataFrame) -> DataFrame:
@@ -192,6 +207,30 @@ def read_zip_archives(spark, folder: str, spec: IndexSpec = DEFAULT_SPEC,
     return lines_from_files(raw)
 
 
+def lines_from_table(archives: DataFrame):
+    """A reader of archives kept as rows (``file_name``, ``content``), for the ingest's ``lines``.
+
+    The asked names become a filter in the scan, so row groups without them stay unread, and a
+    run without pending days reads no content at all.
+    """
+    def read(names: list[str]) -> DataFrame:
+        asked = archives.where(F.col("file_name").isin(names))
+        return lines_from_files(asked.withColumnRenamed("file_name", "path"))
+    return read
+
+
+def listing_by_name(names: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
+    """Listing rows for archives of which only ``file_name`` is known, without opening them.
+
+    They are taken as readable. One that proves damaged when its day is ingested is recorded as
+    missing then.
+    """
+    return names.select(F.concat(F.lit(spec.landing_folder), "file_name").alias("path"),
+                        F.lit(1).cast("long").alias("size_bytes"),
+                        F.lit(None).cast("timestamp").alias("modified_at"),
+                        F.array(F.lit("")).alias("members"))
+
+
 def _zip_members(batches):
     """Arrow batches of binary files to their zip entry names (NULL when unreadable)."""
     import io

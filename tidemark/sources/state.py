@@ -6,8 +6,11 @@ Event store
 Day ledger
     CSV with header ``date,total_events,status``. A run commits its rows as a
     ``commit=<id>`` folder with the same id, after its store folder is complete; ids
-    sort in commit order. Readers keep, per day, the row of the earliest commit.
-    Closed months can be compacted into one commit each (``compact_store``).
+    sort in commit order. Readers keep, per day, the row of the earliest commit, so that a
+    recorded day stays as it is. Only a replacing commit, made to correct days, overrules the
+    commits before it.
+    Closed months can be compacted into one commit each (``compact_store``), and the ledger's
+    commits into one snapshot (``snapshot_ledger``).
 Published index
     One folder per version: a CSV file with header in date order, or Parquet for keyed
     indexes. The folder ``current`` names the version that readers take.
@@ -21,6 +24,7 @@ ledger reads as empty, with its columns.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import time
 from collections.abc import Sequence
 
@@ -29,10 +33,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.days import LEDGER_SCHEMA, dedupe_ledger
+from tidemark.operators.days import LEDGER_SCHEMA
 from tidemark.operators.events import PARTIAL_SCHEMA, collapse_partials, fold_partials
 from tidemark.spec import DEFAULT_SPEC, IndexSpec
 
+# Open ends of a range of days.
+EARLIEST, LATEST = dt.date(1000, 1, 1), dt.date(9999, 12, 31)
+
 LEDGER_COMMIT_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("commit", T.StringType())])
 
 
@@ -81,27 +88,54 @@ def read_compactions(spark: SparkSession, store: str) -> DataFrame:
                           lambda: spark.read.schema(COMPACTION_SCHEMA).parquet(f"{store}-moves"))
 
 
+def valid_compactions(spark: SparkSession, store: str, ledger: str) -> DataFrame:
+    """The compacted days of months in which every day still has the commit that was compacted.
+
+    A month with a day corrected since is read from its daily commits again, which stay on disk,
+    until the next compaction.
+    """
+    moved = read_compactions(spark, store)
+    changed = moved.join(_winning_days(spark, ledger), ["file_date", "commit"], "left_anti")
+    return moved.join(changed.select("month_commit"), "month_commit", "left_anti").select(
+        *COMPACTION_SCHEMA.names)
+
+
 def _winning_days(spark: SparkSession, ledger: str) -> DataFrame:
     return read_ledger_winners(spark, ledger).select(F.col("date").alias("file_date"), "commit")
 
 
-def committed_partials(spark: SparkSession, store: str, ledger: str) -> DataFrame:
+def committed_partials(spark: SparkSession, store: str, ledger: str, first: dt.date = EARLIEST,
+                       last: dt.date = LATEST) -> DataFrame:
     """Stored partials from the commit that won each day in the ledger.
 
     Compacted days come from their month's commit. Ledger and compactions have one row per
     day, a size bounded by the calendar: their commit ids become literals, so no other folder
-    is opened, and the semi-join broadcasts the days.
+    is opened, and the semi-join broadcasts the days. With ``first`` and ``last`` only commits
+    with days in that range are opened; a compacted month comes whole.
     """
-    moved = read_compactions(spark, store)
-    loose = _winning_days(spark, ledger).join(moved, ["file_date", "commit"], "left_anti")
+    ranged = F.col("file_date").between(F.lit(first), F.lit(last))
+    moved = valid_compactions(spark, store, ledger)
+    loose = _winning_days(spark, ledger).where(ranged).join(moved, ["file_date", "commit"], "left_anti")
     ids = [r[0] for r in loose.select("commit").distinct().collect()]
-    months = [r[0] for r in moved.select("month_commit").distinct().collect()]
+    months = [r[0] for r in moved.where(ranged).select("month_commit").distinct().collect()]
     daily = (read_store(spark, store).where(F.col("commit").isin(ids))
              .join(F.broadcast(loose), ["file_date", "commit"], "left_semi"))
     monthly = read_store(spark, _months_path(store)).where(F.col("commit").isin(months))
     return daily.unionByName(monthly)
 
 
+def partials_by_day(spark: SparkSession, store: str, ledger: str, first: dt.date = EARLIEST,
+                    last: dt.date = LATEST) -> DataFrame:
+    """The committed partials of a range of days, each under its own arrival day.
+
+    They come from the daily commits even where these are compacted.
+    """
+    days = _winning_days(spark, ledger).where(F.col("file_date").between(F.lit(first), F.lit(last)))
+    ids = [r[0] for r in days.select("commit").distinct().collect()]
+    return (read_store(spark, store).where(F.col("commit").isin(ids))
+            .join(F.broadcast(days), ["file_date", "commit"], "left_semi"))
+
+
 def compact_store(spark: SparkSession, store: str, ledger: str, before: dt.date) -> int:
     """Fold the committed days before a date into one commit per month; returns the days moved.
 
@@ -111,7 +145,7 @@ def compact_store(spark: SparkSession, store: str, ledger: str, before: dt.date)
     replaced folders stay on disk, unread.
     """
     days = (_winning_days(spark, ledger).where(F.col("file_date") < F.lit(before))
-            .join(read_compactions(spark, store), ["file_date", "commit"], "left_anti")
+            .join(valid_compactions(spark, store, ledger), ["file_date", "commit"], "left_anti")
             .withColumn("month_commit", F.concat(F.lit(f"{new_commit_id()}-"),
                                                  F.date_format("file_date", "yyyyMM"))))
     # One row per day; held as rows so that both writes see the same days.
@@ -139,9 +173,18 @@ def read_events(spark: SparkSession, store: str, ledger: str | None = None) -> D
 
 # ---------------------------------------------------------------- day ledger
 
-def new_commit_id() -> str:
+REPLACING = "-replaces"  # ends the id of a commit that overrules earlier ones
+
+
+def new_commit_id(replaces: bool = False) -> str:
     """A commit id that sorts after every earlier one (zero-padded nanoseconds)."""
-    return f"{time.time_ns():020d}"
+    return f"{time.time_ns():020d}{REPLACING if replaces else ''}"
+
+
+def _precedence(commit: str = "commit"):
+    """Sorts a day's ledger rows, the valid one first: the latest replacing one, else the earliest."""
+    at = F.substring(F.col(commit), 1, 20).cast("long")
+    return F.when(F.col(commit).endswith(REPLACING), -at).otherwise(at)
 
 
 def write_ledger_commit(rows: DataFrame, path: str, commit_id: str | None = None) -> str:
@@ -156,26 +199,61 @@ def write_ledger_commit(rows: DataFrame, path: str, commit_id: str | None = None
     return cid
 
 
+def _snapshots_path(ledger: str) -> str:
+    return f"{ledger}-snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, ledger: str) -> str | None:
+    """The newest snapshot's id, from the names of the files alone."""
+    try:
+        files = spark.read.schema(LEDGER_COMMIT_SCHEMA).parquet(_snapshots_path(ledger)).inputFiles()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return max((m[1] for f in files if (m := re.search(r"/upto=([^/]+)/", f))), default=None)
+
+
+def snapshot_ledger(spark: SparkSession, path: str) -> None:
+    """Save the ledger as it stands as one file, which readers take in place of all commits so far.
+
+    The file appears as a whole, so a reader sees either the old state or the new one. Commits
+    made later are read beside it, and the former ones stay on disk, unread. Take snapshots
+    between runs: a commit still being written would be left out.
+    """
+    upto = new_commit_id()
+    rows = read_ledger_winners(spark, path).select(*LEDGER_COMMIT_SCHEMA.names)
+    rows.repartition(1).write.parquet(f"{_snapshots_path(path)}/upto={upto}")
+
+
 def read_ledger_commits(spark: SparkSession, path: str) -> DataFrame:
-    """Every committed ledger row with its commit id; empty if the ledger is absent."""
-    return _read_or_empty(
+    """The ledger rows of the latest snapshot and of every commit after it, with their commit id.
+
+    Empty if the ledger is absent.
+    """
+    commits = _read_or_empty(
         spark, LEDGER_COMMIT_SCHEMA,
         lambda: spark.read.schema(LEDGER_COMMIT_SCHEMA).option("header", True)
         .option("dateFormat", "yyyy-MM-dd").csv(path))
+    upto = _latest_snapshot(spark, path)
+    if upto is None:
+        return commits
+    snapshot = spark.read.schema(LEDGER_COMMIT_SCHEMA).parquet(f"{_snapshots_path(path)}/upto={upto}")
+    return snapshot.unionByName(commits.where(F.col("commit") > upto))
 
 
 def read_ledger_winners(spark: SparkSession, path: str) -> DataFrame:
-    """One row per day with the id of the earliest commit that recorded it."""
-    first = F.min(F.struct(F.col("commit").alias("c"), F.col("total_events").alias("t"),
-                           F.col("status").alias("s")))
+    """One row per day with the id of the commit that holds it."""
+    first = F.min(F.struct(_precedence().alias("p"), F.col("commit").alias("c"),
+                           F.col("total_events").alias("t"), F.col("status").alias("s")))
     return (read_ledger_commits(spark, path).groupBy("date").agg(first.alias("_w"))
             .select("date", F.col("_w.t").alias("total_events"), F.col("_w.s").alias("status"),
                     F.col("_w.c").alias("commit")))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger, one row per day: the earliest commit's row wins."""
-    return dedupe_ledger(read_ledger_commits(spark, path), order="commit")
+    """The ledger, one row per day."""
+    return read_ledger_winners(spark, path).drop("commit")
 
 
 # ---------------------------------------------------------------- published index

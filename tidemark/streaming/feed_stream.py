@@ -115,6 +115,7 @@ def start_collapse_events(feed_stream: DataFrame, out: str, checkpoint: str,
         F.sum("score_sum").alias("score_sum"),
         F.sum("score_n").alias("score_n"),
         F.sum("mentions").alias("mentions"),
+        F.sum("reports").alias("reports"),
         *[F.min(f"first_{c}").alias(f"first_{c}") for c in ev.FIRST_VALUE_COLUMNS],
         F.min("first_seen").alias("first_seen")).drop("close_ts")
     return _run(folded, out, checkpoint, available_now)
