@@ -13,7 +13,7 @@ ORDERED = {"detail_table", "sort_ledger"}
 # Jobs that write state or run streams take longer; they are checked on one table set.
 SLOW = {"daily_update", "refilter_backfill", "refresh_index", "backfill_chunked",
         "stream_ingest", "ingest_increment", "stream_collapse_events", "stream_daily_volume",
-        "withdraw_days"}
+        "withdraw_days", "month_revisions"}
 
 
 def _check(spark, folder, name):

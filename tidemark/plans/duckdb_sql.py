@@ -325,6 +325,23 @@ SELECT {', '.join(f't.{k}' for k in KEY.split(', '))},
   r.goldstein, r.num_mentions, r.root_code, r.source_url, r.file_date
 FROM touched t LEFT JOIN rest r ON {_keys_eq(KEY.split(', '), 't', 'r')}"""
 
+# Every archive day that touches a month collapses all of the month's reports up to that day.
+MONTH_REVISIONS_SQL = f"""WITH rel AS (
+  SELECT *, CAST(date_trunc('month', {_date('sqldate')}) AS DATE) AS date
+  FROM feed_events WHERE {relevant_where()}),
+touched AS (SELECT DISTINCT file_date AS day, date FROM rel),
+known AS (SELECT t.day, r.* FROM touched t JOIN rel r ON r.date = t.date AND r.file_date <= t.day),
+collapsed AS ({collapsed_events_from('known', 'day, date, ')}),
+totals AS (
+  SELECT day AS file_date, date, count(*) FILTER (WHERE goldstein IS NOT NULL) AS conflict_events,
+    coalesce(sum({_severity()}) FILTER (WHERE goldstein IS NOT NULL), 0.0) AS weighted_events,
+    avg(goldstein) AS avg_goldstein,
+    coalesce(sum(num_mentions) FILTER (WHERE goldstein IS NOT NULL), 0.0) AS total_mentions
+  FROM (SELECT * FROM collapsed) GROUP BY ALL)
+SELECT file_date, date, conflict_events - coalesce(lag(conflict_events) OVER (
+    PARTITION BY date ORDER BY file_date), 0) AS new_events,
+  conflict_events, weighted_events, avg_goldstein, total_mentions FROM totals"""
+
 # Every vintage and every left-out outlet collapses its own copy of the rows.
 INDEX_VINTAGES_SQL = f"""WITH vintages AS (
   SELECT DISTINCT last_day(file_date) AS vintage FROM feed_events),
@@ -622,5 +639,6 @@ QUERIES = {
     "backfill_chunked": COMMITTED_LANDING_DAYS_SQL,
     "stream_ingest": COMMITTED_LANDING_DAYS_SQL,
     "daily_update": UPDATED_INDEX_SQL,
+    "month_revisions": MONTH_REVISIONS_SQL,
     "withdraw_days": WITHDRAWN_DAYS_SQL,
 }

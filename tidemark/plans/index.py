@@ -37,6 +37,13 @@ def scored_events(collapsed: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataF
     return ev.drop_unscored(ev.weight_events(collapsed, spec))
 
 
+def index_of_months(monthly: DataFrame, ledger: DataFrame, spec: IndexSpec = DEFAULT_SPEC,
+                    by: Sequence[str] = (), null_label: str | None = None) -> DataFrame:
+    """The index from the totals of every month with events (see ``series.monthly_aggregate``)."""
+    filled = sr.attach_volume(sr.fill_empty_months(monthly, by), sr.period_volume(ledger))
+    return finish_index(components(filled, spec, by), spec.weights, spec, by, null_label)
+
+
 def monthly_with_volume(collapsed: DataFrame, volume: DataFrame, spec: IndexSpec = DEFAULT_SPEC,
                         by: Sequence[str] = ()) -> DataFrame:
     """Monthly totals and code counts per series, empty months filled, joined to volume."""
@@ -66,10 +73,8 @@ def build_index(collapsed: DataFrame, ledger: DataFrame, spec: IndexSpec = DEFAU
     series gets its own month span, base levels, thresholds and smoothing, while all of
     them divide by the same global feed volume.
     """
-    volume = sr.period_volume(ledger)
-    comp = components(monthly_with_volume(collapsed, volume, spec, by), spec, by)
-    out = finish_index(comp, spec.weights, spec, by, null_label)
-    return out.select(*index_columns(spec, by))
+    monthly = sr.monthly_aggregate(scored_events(collapsed, spec), spec, by)
+    return index_of_months(monthly, ledger, spec, by, null_label).select(*index_columns(spec, by))
 
 
 def reweight_index(index: DataFrame, weights: Weights, spec: IndexSpec = DEFAULT_SPEC,

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import days as dy
 from tidemark.operators import events as ev
 from tidemark.operators.filters import extract_events, relevance_predicate
-from tidemark.plans.index import build_index
+from tidemark.plans.index import build_index, index_columns, index_of_months
+from tidemark.plans.months import restate_months
 from tidemark.session import shared_root
 from tidemark.sources import archives as ar
 from tidemark.sources import state as st
@@ -214,14 +215,21 @@ def seed_state(feed: DataFrame, state: StatePaths, spec: IndexSpec = DEFAULT_SPE
 
 
 def refresh_index(spark: SparkSession, state: StatePaths, spec: IndexSpec = DEFAULT_SPEC,
-                  by: Sequence[str] = ()) -> DataFrame:
-    """Restate the whole index from committed store and ledger, publish it, read it back.
+                  by: Sequence[str] = (), log: bool = False) -> DataFrame:
+    """Restate the index from committed store and ledger, publish it, read it back.
 
-    Nothing from a previous index is reused, so thresholds and old bands may move.
+    The single series collapses only the events of months that new or corrected days touch (see
+    ``plans.months``). Base levels, smoothing, thresholds and bands follow from all months anew,
+    so old bands may move. Keyed indexes are built from the whole store. ``log`` records how new
+    days moved the monthly totals.
     """
     ledger = st.read_ledger(spark, state.ledger)
-    events = st.read_events(spark, state.store, state.ledger)
-    st.publish_index(build_index(events, ledger, spec, by), state.index, by)
+    if by:
+        index = build_index(st.read_events(spark, state.store, state.ledger), ledger, spec, by)
+    else:
+        monthly = restate_months(spark, state.store, state.ledger, state.root, spec, log)
+        index = index_of_months(monthly, ledger, spec).select(*index_columns(spec))
+    st.publish_index(index, state.index, by)
     return st.read_index(spark, state.index, spec, by)
 
 
@@ -256,7 +264,7 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, state: StatePaths,
 
 def day_report(spark: SparkSession, state: StatePaths) -> DataFrame:
     """The ledger with the number of relevant reports that each day brought to the store."""
-    reports = (st.partials_by_day(spark, state.store, state.ledger)
+    reports = (st.partials_by_day(spark, state.store, st.held_days(spark, state.ledger))
                .groupBy(F.col("file_date").alias("date")).agg(F.sum("reports").alias("n")))
     return st.read_ledger(spark, state.ledger).join(reports, "date", "left").select(
         "date", "status", "total_events", F.coalesce("n", F.lit(0)).alias("relevant_events"))
@@ -311,7 +319,8 @@ def withdraw_days(spark: SparkSession, state: StatePaths, start: dt.date, end: d
     repeated; a second run finds no reports of these days any more.
     """
     shared_root(spark)
-    own = st.partials_by_day(spark, state.store, state.ledger, start, end).select(*EVENT_KEY)
+    own = st.partials_by_day(spark, state.store, st.held_days(spark, state.ledger),
+                             lambda day: start <= day <= end).select(*EVENT_KEY)
     touched = own.distinct().checkpoint()
     days = st.read_ledger(spark, state.ledger).where(
         F.col("date").between(F.lit(start), F.lit(end))).select("date", F.lit("missing").alias("status"))

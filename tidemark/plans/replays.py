@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import event_month, parse_yyyymmdd, severity_of
 from tidemark.operators import events as ev
-from tidemark.operators import series as sr
-from tidemark.plans.index import components, finish_index
+from tidemark.plans.index import index_of_months
 from tidemark.spec import DEFAULT_SPEC, EVENT_KEY, IndexSpec
 
 # What an event adds to its month: itself, its severity, its score and its mentions.
@@ -63,13 +62,6 @@ def monthly_totals(summed: DataFrame, by: Sequence[str]) -> DataFrame:
         (F.col("score") / n).alias("avg_goldstein"), F.col("mentions").alias("total_mentions"))
 
 
-def index_of_totals(monthly: DataFrame, ledger: DataFrame, by: Sequence[str],
-                    spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
-    """The index of every variant from its monthly totals; all share the feed's volume."""
-    filled = sr.attach_volume(sr.fill_empty_months(monthly, by), sr.period_volume(ledger))
-    return finish_index(components(filled, spec, by), spec.weights, spec, by)
-
-
 def index_vintages(relevant: DataFrame, ledger: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
     """The index as it stood at the end of every month with archives, one vintage a month.
 
@@ -84,7 +76,7 @@ def index_vintages(relevant: DataFrame, ledger: DataFrame, spec: IndexSpec = DEF
     later = F.filter(F.array(*[F.lit(d).cast("date") for d in ends]), lambda d: d >= F.col("vintage"))
     changes = changes_over_time(parts, "vintage", spec).withColumn("vintage", F.explode(later))
     summed = changes.groupBy("vintage", "date").agg(*[F.sum(c).alias(c) for c in ADDENDS])
-    index = index_of_totals(monthly_totals(summed, ("vintage",)), ledger, ("vintage",), spec)
+    index = index_of_months(monthly_totals(summed, ("vintage",)), ledger, spec, ("vintage",))
     return index.select("vintage", "date", "conflict_events", "feed_total", "index_value",
                         "index_smooth", "category")
 
@@ -123,5 +115,5 @@ def index_without_outlet(relevant: DataFrame, ledger: DataFrame,
         *[F.sum(F.col(f"rest.{c}") - F.col(f"all.{c}")).alias(c) for c in ADDENDS])
     base = less.select("outlet").distinct().select("outlet", F.inline(months))
     summed = base.unionByName(less).groupBy("outlet", "date").agg(*[F.sum(c).alias(c) for c in ADDENDS])
-    index = index_of_totals(monthly_totals(summed, ("outlet",)), ledger, ("outlet",), spec)
+    index = index_of_months(monthly_totals(summed, ("outlet",)), ledger, spec, ("outlet",))
     return index.select("outlet", "date", "conflict_events", "index_value", "category")

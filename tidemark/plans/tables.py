@@ -25,6 +25,7 @@ from tidemark.operators import series as sr
 from tidemark.operators import views as vw
 from tidemark.plans import index as ix
 from tidemark.plans import ingest as ing
+from tidemark.plans import months as mo
 from tidemark.plans import replays as rp
 from tidemark.plans import scenarios as sc
 from tidemark.session import fresh_location
@@ -453,6 +454,21 @@ def run_withdraw_days(spark: SparkSession, tables: str, start: D = D(2020, 3, 1)
     return ing.withdraw_days(spark, state, start, end)
 
 
+def run_month_revisions(spark: SparkSession, tables: str, run_days: int = 450) -> DataFrame:
+    """How every archive day changed the monthly totals, loading ``run_days`` days a run.
+
+    The log does not depend on how many days a run takes.
+    """
+    rows, state = feed(spark, tables), ing.StatePaths(fresh_location(spark, "revisions"))
+    first, last = rows.agg(F.min("file_date"), F.max("file_date")).first()
+    while first <= last:
+        end = first + dt.timedelta(days=run_days)
+        ing.seed_state(rows.where(F.col("file_date").between(F.lit(first), F.lit(end - dt.timedelta(1)))), state)
+        ing.refresh_index(spark, state, log=True)
+        first = end
+    return mo.read_revisions(spark, state.root)
+
+
 def run_backfill_chunked(spark: SparkSession, tables: str, start: D = LANDING_START,
                          today: D = LANDING_TODAY, chunk_days: int = 5) -> DataFrame:
     listing, lines = _landing(spark, tables)

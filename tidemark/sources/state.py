@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +37,6 @@ from tidemark.operators.days import LEDGER_SCHEMA
 from tidemark.operators.events import PARTIAL_SCHEMA, collapse_partials, fold_partials
 from tidemark.spec import DEFAULT_SPEC, IndexSpec
 
-# Open ends of a range of days.
-EARLIEST, LATEST = dt.date(1000, 1, 1), dt.date(9999, 12, 31)
-
 LEDGER_COMMIT_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("commit", T.StringType())])
 
 
@@ -88,52 +85,56 @@ def read_compactions(spark: SparkSession, store: str) -> DataFrame:
                           lambda: spark.read.schema(COMPACTION_SCHEMA).parquet(f"{store}-moves"))
 
 
-def valid_compactions(spark: SparkSession, store: str, ledger: str) -> DataFrame:
-    """The compacted days of months in which every day still has the commit that was compacted.
+# The days of the ledger, each with the id of the commit that holds it. Ledger and compactions
+# have at most one row a day of the calendar, so the driver decides from them what to read.
+Held = dict[dt.date, str]
+
+
+def held_days(spark: SparkSession, ledger: str) -> Held:
+    return {r["date"]: r["commit"] for r in read_ledger_winners(spark, ledger).collect()}
+
+
+def _valid_compactions(spark: SparkSession, store: str, held: Held) -> dict[dt.date, str]:
+    """The monthly commit of every compacted day.
 
-    A month with a day corrected since is read from its daily commits again, which stay on disk,
-    until the next compaction.
+    A month with a day corrected since is left out. It is read from its daily commits again, which
+    stay on disk, until the next compaction.
     """
-    moved = read_compactions(spark, store)
-    changed = moved.join(_winning_days(spark, ledger), ["file_date", "commit"], "left_anti")
-    return moved.join(changed.select("month_commit"), "month_commit", "left_anti").select(
-        *COMPACTION_SCHEMA.names)
+    moves = read_compactions(spark, store).collect()
+    changed = {r["month_commit"] for r in moves if held.get(r["file_date"]) != r["commit"]}
+    return {r["file_date"]: r["month_commit"] for r in moves if r["month_commit"] not in changed}
 
 
-def _winning_days(spark: SparkSession, ledger: str) -> DataFrame:
-    return read_ledger_winners(spark, ledger).select(F.col("date").alias("file_date"), "commit")
+def _partials_of(spark: SparkSession, store: str, days: Held) -> DataFrame:
+    """Partials of the given days from the given daily commits; no other folder is opened."""
+    rows = spark.createDataFrame(list(days.items()), "file_date date, commit string")
+    return (read_store(spark, store).where(F.col("commit").isin(sorted(set(days.values()))))
+            .join(F.broadcast(rows), ["file_date", "commit"], "left_semi"))
 
 
-def committed_partials(spark: SparkSession, store: str, ledger: str, first: dt.date = EARLIEST,
-                       last: dt.date = LATEST) -> DataFrame:
-    """Stored partials from the commit that won each day in the ledger.
+def committed_partials(spark: SparkSession, store: str, held: Held,
+                       wanted: Callable[[dt.date], bool] = lambda day: True) -> DataFrame:
+    """Stored partials from the commit that holds each day.
 
-    Compacted days come from their month's commit. Ledger and compactions have one row per
-    day, a size bounded by the calendar: their commit ids become literals, so no other folder
-    is opened, and the semi-join broadcasts the days. With ``first`` and ``last`` only commits
-    with days in that range are opened; a compacted month comes whole.
+    Compacted days come from their month's commit. ``wanted`` limits the reading to commits with
+    such days; a compacted month comes whole.
     """
-    ranged = F.col("file_date").between(F.lit(first), F.lit(last))
-    moved = valid_compactions(spark, store, ledger)
-    loose = _winning_days(spark, ledger).where(ranged).join(moved, ["file_date", "commit"], "left_anti")
-    ids = [r[0] for r in loose.select("commit").distinct().collect()]
-    months = [r[0] for r in moved.where(ranged).select("month_commit").distinct().collect()]
-    daily = (read_store(spark, store).where(F.col("commit").isin(ids))
-             .join(F.broadcast(loose), ["file_date", "commit"], "left_semi"))
-    monthly = read_store(spark, _months_path(store)).where(F.col("commit").isin(months))
+    moved = _valid_compactions(spark, store, held)
+    daily = _partials_of(spark, store, {d: c for d, c in held.items() if d not in moved and wanted(d)})
+    months = {month for day, month in moved.items() if wanted(day)}
+    if not months:
+        return daily
+    monthly = read_store(spark, _months_path(store)).where(F.col("commit").isin(sorted(months)))
     return daily.unionByName(monthly)
 
 
-def partials_by_day(spark: SparkSession, store: str, ledger: str, first: dt.date = EARLIEST,
-                    last: dt.date = LATEST) -> DataFrame:
-    """The committed partials of a range of days, each under its own arrival day.
+def partials_by_day(spark: SparkSession, store: str, held: Held,
+                    wanted: Callable[[dt.date], bool] = lambda day: True) -> DataFrame:
+    """The committed partials of all or some days, each under its own arrival day.
 
     They come from the daily commits even where these are compacted.
     """
-    days = _winning_days(spark, ledger).where(F.col("file_date").between(F.lit(first), F.lit(last)))
-    ids = [r[0] for r in days.select("commit").distinct().collect()]
-    return (read_store(spark, store).where(F.col("commit").isin(ids))
-            .join(F.broadcast(days), ["file_date", "commit"], "left_semi"))
+    return _partials_of(spark, store, {d: c for d, c in held.items() if wanted(d)})
 
 
 def compact_store(spark: SparkSession, store: str, ledger: str, before: dt.date) -> int:
@@ -144,17 +145,14 @@ def compact_store(spark: SparkSession, store: str, ledger: str, before: dt.date)
     stopped at any point loses and doubles nothing. Days already moved are left alone. The
     replaced folders stay on disk, unread.
     """
-    days = (_winning_days(spark, ledger).where(F.col("file_date") < F.lit(before))
-            .join(valid_compactions(spark, store, ledger), ["file_date", "commit"], "left_anti")
-            .withColumn("month_commit", F.concat(F.lit(f"{new_commit_id()}-"),
-                                                 F.date_format("file_date", "yyyyMM"))))
-    # One row per day; held as rows so that both writes see the same days.
-    rows = days.select(*COMPACTION_SCHEMA.names).collect()
+    held, run = held_days(spark, ledger), new_commit_id()
+    moved = _valid_compactions(spark, store, held)
+    rows = [(day, commit, f"{run}-{day:%Y%m}") for day, commit in held.items()
+            if day < before and day not in moved]
     if not rows:
         return 0
     days = spark.createDataFrame(rows, COMPACTION_SCHEMA)
-    partials = (read_store(spark, store)
-                .where(F.col("commit").isin(sorted({r["commit"] for r in rows})))
+    partials = (read_store(spark, store).where(F.col("commit").isin(sorted({r[1] for r in rows})))
                 .join(F.broadcast(days), ["file_date", "commit"]))
     # Partials of one event from several months stay apart, one in each month's commit.
     folded = fold_partials(partials, ("month_commit",), keep=("month_commit",))
@@ -166,7 +164,7 @@ def compact_store(spark: SparkSession, store: str, ledger: str, before: dt.date)
 
 def read_events(spark: SparkSession, store: str, ledger: str | None = None) -> DataFrame:
     """Collapsed events of the store (of committed days only when a ledger is given)."""
-    partials = (committed_partials(spark, store, ledger) if ledger
+    partials = (committed_partials(spark, store, held_days(spark, ledger)) if ledger
                 else read_store(spark, store))
     return collapse_partials(partials)
 
@@ -203,15 +201,15 @@ def _snapshots_path(ledger: str) -> str:
     return f"{ledger}-snapshots"
 
 
-def _latest_snapshot(spark: SparkSession, ledger: str) -> str | None:
-    """The newest snapshot's id, from the names of the files alone."""
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The highest id among folders ``version=<id>`` that hold a file, from the names alone."""
     try:
-        files = spark.read.schema(LEDGER_COMMIT_SCHEMA).parquet(_snapshots_path(ledger)).inputFiles()
+        files = spark.read.schema("value string").text(path).inputFiles()
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return max((m[1] for f in files if (m := re.search(r"/upto=([^/]+)/", f))), default=None)
+    return max((m[1] for f in files if (m := re.search(r"/version=([^/]+)/", f))), default=None)
 
 
 def snapshot_ledger(spark: SparkSession, path: str) -> None:
@@ -223,7 +221,7 @@ def snapshot_ledger(spark: SparkSession, path: str) -> None:
     """
     upto = new_commit_id()
     rows = read_ledger_winners(spark, path).select(*LEDGER_COMMIT_SCHEMA.names)
-    rows.repartition(1).write.parquet(f"{_snapshots_path(path)}/upto={upto}")
+    rows.repartition(1).write.parquet(f"{_snapshots_path(path)}/version={upto}")
 
 
 def read_ledger_commits(spark: SparkSession, path: str) -> DataFrame:
@@ -235,10 +233,10 @@ def read_ledger_commits(spark: SparkSession, path: str) -> DataFrame:
         spark, LEDGER_COMMIT_SCHEMA,
         lambda: spark.read.schema(LEDGER_COMMIT_SCHEMA).option("header", True)
         .option("dateFormat", "yyyy-MM-dd").csv(path))
-    upto = _latest_snapshot(spark, path)
+    upto = latest_version(spark, _snapshots_path(path))
     if upto is None:
         return commits
-    snapshot = spark.read.schema(LEDGER_COMMIT_SCHEMA).parquet(f"{_snapshots_path(path)}/upto={upto}")
+    snapshot = spark.read.schema(LEDGER_COMMIT_SCHEMA).parquet(f"{_snapshots_path(path)}/version={upto}")
     return snapshot.unionByName(commits.where(F.col("commit") > upto))
 
 
