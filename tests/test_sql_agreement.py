@@ -14,6 +14,8 @@ ORDERED = {"detail_table", "sort_ledger"}
 SLOW = {"daily_update", "refilter_backfill", "refresh_index", "backfill_chunked",
         "stream_ingest", "ingest_increment", "stream_collapse_events", "stream_daily_volume",
         "withdraw_days", "month_revisions"}
+# A stream of 24 daily runs; its first runs are checked by a test of their own.
+MANY_RUNS = "stream_daily_update"
 
 
 def _check(spark, folder, name):
@@ -24,15 +26,24 @@ def _check(spark, folder, name):
     assert not problems, "\n".join(problems)
 
 
-@pytest.mark.parametrize("name", sorted(duckdb_sql.QUERIES))
+@pytest.mark.parametrize("name", sorted(set(duckdb_sql.QUERIES) - {MANY_RUNS}))
 def test_matches_sql_on_small_tables(spark, small, name):
     _check(spark, small, name)
 
 
-@pytest.mark.parametrize("name", sorted(set(duckdb_sql.QUERIES) - SLOW))
+@pytest.mark.parametrize("name", sorted(set(duckdb_sql.QUERIES) - SLOW - {MANY_RUNS}))
 def test_matches_sql_on_odd_tables(spark, data_root, name):
     """The odd copy carries nulls, repeated rows and repeated keys."""
     folder = f"{data_root}/odd"
     if not os.path.isdir(folder):
         pytest.skip("no odd table copy")
     _check(spark, folder, name)
+
+
+def test_clocked_runs_match_sql(spark, small):
+    """The fifth day never lands; the days behind it wait until a run gives it up."""
+    rows = tables.run_stream_daily_update(spark, small, runs=8).collect()
+    last = max(r["committed_on"] for r in rows)
+    cols, expected = duckdb_rows(small, duckdb_sql.QUERIES[MANY_RUNS])
+    assert not compare(list(rows[0].asDict()), rows, cols, [r for r in expected if r[3] <= last])
+    assert {r["committed_on"].day for r in rows if 5 <= r["date"].day <= 8} == {9}

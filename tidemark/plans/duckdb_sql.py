@@ -570,6 +570,31 @@ UPDATED_INDEX_SQL = f"WITH {_COMMITTED_LINES}, " + _index_ctes(
     events_source="(" + collapsed_events_from(f"(SELECT * FROM all_rows WHERE {relevant_where()})") + ")"
 ) + " " + _index_select()
 
+# A day is due at the first run that finds its archive or gives it up; it is recorded once all days
+# before it are due as well, with the status that it has by then.
+CLOCKED_DAYS_SQL = """WITH runs AS (
+  SELECT CAST(unnest(generate_series(TIMESTAMP '2021-07-02', TIMESTAMP '2021-07-25',
+                                     INTERVAL 1 DAY)) AS DATE) AS today),
+files AS (SELECT path, modified_at, size_bytes > 0 AND members IS NOT NULL AND len(members) > 0 AS readable
+          FROM archive_files),
+seen AS (
+  SELECT d.today - 1 AS date, r.today, f.readable,
+    CASE WHEN f.readable THEN 'ok' WHEN f.readable IS NOT NULL OR r.today - (d.today - 1) > 3
+         THEN 'missing' END AS status,
+    strftime(d.today - 1, '%Y%m%d') || '.export.CSV.zip' AS file_name
+  FROM runs d JOIN runs r ON r.today >= d.today
+  LEFT JOIN files f ON f.path = 'landing/events/' || strftime(d.today - 1, '%Y%m%d') || '.export.CSV.zip'
+    AND f.modified_at <= CAST(r.today AS TIMESTAMP) + INTERVAL '13 hours 15 minutes'),
+due AS (SELECT date, min(today) FILTER (WHERE status IS NOT NULL) AS first_run FROM seen GROUP BY date),
+recorded AS (
+  SELECT date, CASE WHEN bool_and(first_run IS NOT NULL) OVER w THEN max(first_run) OVER w END AS committed_on
+  FROM due WINDOW w AS (ORDER BY date)),
+n AS (SELECT file_name, count(*) AS n FROM archive_lines WHERE line != '' GROUP BY file_name)
+SELECT r.date, CASE WHEN s.status = 'ok' THEN coalesce(n.n, 0) ELSE 0 END AS total_events, s.status,
+  r.committed_on
+FROM recorded r JOIN seen s ON s.date = r.date AND s.today = r.committed_on
+LEFT JOIN n ON n.file_name = s.file_name"""
+
 QUERIES = {
     "filter_codes": FILTER_CODES_SQL,
     "filter_dyad": FILTER_DYAD_SQL,
@@ -640,5 +665,6 @@ QUERIES = {
     "stream_ingest": COMMITTED_LANDING_DAYS_SQL,
     "daily_update": UPDATED_INDEX_SQL,
     "month_revisions": MONTH_REVISIONS_SQL,
+    "stream_daily_update": CLOCKED_DAYS_SQL,
     "withdraw_days": WITHDRAWN_DAYS_SQL,
 }

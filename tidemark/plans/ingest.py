@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import days as dy
@@ -102,18 +102,6 @@ def day_aggregate(feed: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
 Lines = DataFrame | Callable[[list[str]], DataFrame]
 
 
-def lines_of_days(days: DataFrame, listing: DataFrame, lines: Lines,
-                  spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:
-    """The lines of the given days' readable archives alone.
-
-    The names, at most one per day, are stated as literals, so they prune files and row groups
-    of a frame, and a function opens no other archive.
-    """
-    found = ar.archive_for_days(days, listing, spec).where("readable")
-    names = sorted(r["file_name"] for r in found.select("file_name").distinct().collect())
-    return lines(names) if callable(lines) else lines.where(F.col("file_name").isin(names))
-
-
 def commit_days(days: DataFrame, feed: DataFrame, state: StatePaths, spec: IndexSpec = DEFAULT_SPEC,
                 replace: bool = False, rows_expected: bool = False) -> None:
     """Commit days (date, status) with their decoded feed rows: first the store, then the ledger.
@@ -135,25 +123,22 @@ def commit_days(days: DataFrame, feed: DataFrame, state: StatePaths, spec: Index
         agg.unpersist()
 
 
-def ingest_ready_days(spark: SparkSession, ready: DataFrame, listing: DataFrame, lines: Lines,
-                      state: StatePaths, spec: IndexSpec = DEFAULT_SPEC, replace: bool = False) -> bool:
+def ingest_ready_days(spark: SparkSession, ready: Sequence[tuple[dt.date, str]], lines: Lines, state: StatePaths,
+                      spec: IndexSpec = DEFAULT_SPEC, replace: bool = False) -> None:
     """Read the given ready days' archives and commit the days (see ``commit_days``).
 
-    A day whose archive turns out to be damaged when read is recorded as missing. Returns
-    False when there was nothing to commit.
+    The names of the archives, at most one a day, are stated as literals, so they prune files and
+    row groups of a frame, and a function opens no other archive. A day whose archive turns out to
+    be damaged when read is recorded as missing.
     """
-    ready = ready.select("date", "status").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if ready.isEmpty():
-            return False
-        ok_days = ready.where(F.col("status") == "ok").select("date")
-        own = lines_of_days(ok_days, listing, lines, spec)
-        feed = ar.decode_day_lines(ar.scan_archives(ok_days, listing, own, spec))
-        # Archives read as files have some text unless they are damaged.
-        commit_days(ready, feed, state, spec, replace, rows_expected="error" in own.columns)
-        return True
-    finally:
-        ready.unpersist()
+    names = [f"{day:%Y%m%d}{spec.archive_suffix}" for day, status in ready if status == "ok"]
+    own = lines(names) if callable(lines) else lines.where(F.col("file_name").isin(names))
+    from_files = "error" in own.columns
+    sound = own.where("error is null") if from_files else own
+    feed = ar.parse_feed(ar.stamp_arrival(sound, spec), keep=("file_date", "line_no"))
+    days = spark.createDataFrame(ready, "date date, status string")
+    # Archives read as files have some text unless they are damaged.
+    commit_days(days, feed, state, spec, replace, rows_expected=from_files)
 
 
 def ingest_increment(spark: SparkSession, listing: DataFrame, lines: Lines, state: StatePaths,
@@ -177,25 +162,13 @@ def backfill(spark: SparkSession, listing: DataFrame, lines: Lines, state: State
     not depend on the chunk size. ``after_chunk`` is called with the chunk number after
     each commit.
     """
-    shared_root(spark)
     ledger = st.read_ledger(spark, state.ledger)
-    # The plan is checkpointed so that later ledger commits cannot change it mid-run.
-    ready = plan_days(spark, listing, ledger, start, end, today, spec).checkpoint()
-    if chunk_days is None:
-        ingest_ready_days(spark, ready, listing, lines, state, spec)
+    # One row a day, held as rows so that later ledger commits cannot change the plan mid-run.
+    ready = sorted(tuple(r) for r in plan_days(spark, listing, ledger, start, end, today, spec).collect())
+    for n, first in enumerate(range(0, len(ready), chunk_days or len(ready) or 1)):
+        ingest_ready_days(spark, ready[first:first + (chunk_days or len(ready))], lines, state, spec)
         if after_chunk:
-            after_chunk(0)
-    else:
-        # One row per pending day: an unpartitioned window over it stays calendar-sized.
-        order = Window.orderBy("date")
-        chunked = ready.withColumn(
-            "_chunk", F.floor((F.row_number().over(order) - 1) / chunk_days)).checkpoint()
-        n_chunks = -(-chunked.count() // chunk_days)
-        for n in range(n_chunks):
-            ingest_ready_days(spark, chunked.where(F.col("_chunk") == n), listing, lines,
-                              state, spec)
-            if after_chunk:
-                after_chunk(n)
+            after_chunk(n)
     return st.read_ledger(spark, state.ledger)
 
 
@@ -296,16 +269,15 @@ def repair_late_days(spark: SparkSession, listing: DataFrame, lines: Lines | Non
     Without late days nothing is written. ``feed`` gives rows that are decoded already, in place
     of ``lines``.
     """
-    shared_root(spark)
     before = st.read_index(spark, state.index, spec)
-    late = late_days(spark, listing, state, spec).checkpoint()
-    days = [r["date"] for r in late.collect()]  # at most one a calendar day
-    if not days:
+    late = [tuple(r) for r in late_days(spark, listing, state, spec).collect()]  # one a calendar day
+    if not late:
         return index_changes(before, before)
     if feed is None:
-        ingest_ready_days(spark, late, listing, lines, state, spec, replace=True)
+        ingest_ready_days(spark, late, lines, state, spec, replace=True)
     else:
-        commit_days(late, feed.where(F.col("file_date").isin(days)), state, spec, replace=True)
+        days = [day for day, _ in late]
+        commit_days(spark.createDataFrame(late, "date date, status string"), feed.where(F.col("file_date").isin(days)), state, spec, replace=True)
     return index_changes(before, refresh_index(spark, state, spec))
 
 

@@ -1,8 +1,7 @@
 """Monthly totals as state: a new archive restates only the months whose events it reports.
 
-The totals of all months and the list of the days they rest on are one small file each, written
-anew by every run (``months/version=<id>``, then ``days/version=<id>``). A run compares the list
-with the ledger, reads the reports of new and corrected days to see which months they touch, and
+The totals of all months and the list of the days they rest on are one small file, written anew
+by every run (``months/version=<id>``). A run compares the list with the ledger, reads the reports of new and corrected days to see which months they touch, and
 collapses the events of those months alone. A month's events are reported at most
 ``max_lateness_days`` after its end, so no store commit outside that range is opened.
 """
@@ -25,14 +24,13 @@ from tidemark.plans.replays import ADDENDS, changes_over_time
 from tidemark.sources import state as st
 from tidemark.spec import DEFAULT_SPEC, IndexSpec
 
-DAYS_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("commit", T.StringType())])
-
 REVISION_COLUMNS = ("file_date", "date", "new_events", "conflict_events", "weighted_events", "avg_goldstein",
                     "total_mentions")
 
 
 def totals_schema(spec: IndexSpec) -> T.StructType:
-    types = {"date": T.DateType(), "conflict_events": T.LongType(), "weighted_events": T.DoubleType(),
+    """Rows with a ``commit`` stand for a day and the commit it was read from, the others for a month."""
+    types = {"date": T.DateType(), "commit": T.StringType(), "conflict_events": T.LongType(), "weighted_events": T.DoubleType(),
              "avg_goldstein": T.DoubleType(), "total_mentions": T.DoubleType(),
              **{c: T.LongType() for c in spec.code_columns}}
     return T.StructType([T.StructField(name, t) for name, t in types.items()])
@@ -65,13 +63,14 @@ def restate_months(spark: SparkSession, store: str, ledger: str, state: str,
     """
     root, new = _root(state, spec), st.new_commit_id()
     held, known = st.held_days(spark, ledger), {}
-    kept = spark.createDataFrame([], totals_schema(spec))
-    if version := st.latest_version(spark, f"{root}/days"):
-        kept = spark.read.schema(kept.schema).parquet(f"{root}/months/version={version}")
-        known = {r["date"]: r["commit"] for r in spark.read.schema(DAYS_SCHEMA).parquet(
-            f"{root}/days/version={version}").collect()}
-        if held == known:
-            return kept
+    schema = totals_schema(spec)
+    saved = spark.createDataFrame([], schema)
+    if version := st.latest_version(spark, f"{root}/months"):
+        saved = spark.read.schema(schema).parquet(f"{root}/months/version={version}")
+        known = {r["date"]: r["commit"] for r in saved.where("commit is not null").collect()}
+    kept = saved.where("commit is null").drop("commit")
+    if version and held == known:
+        return kept
 
     # Days that were corrected have reports under their old commit too.
     loaded = {day for day, commit in held.items() if known.get(day) != commit}
@@ -85,14 +84,15 @@ def restate_months(spark: SparkSession, store: str, ledger: str, state: str,
         kept = kept.where(~F.col("date").isin(sorted(months)))
     partials = st.committed_partials(spark, store, held, wanted).where(touched)
     fresh = sr.monthly_aggregate(scored_events(ev.collapse_partials(partials), spec), spec)
-    kept.unionByName(fresh).coalesce(1).write.parquet(f"{root}/months/version={new}")
     if log:
         parts = st.partials_by_day(spark, store, held, wanted).where(touched).withColumn("date", _month())
         (revisions(parts, spec).where(F.col("file_date").isin(sorted(loaded))).repartition(1)
          .write.parquet(f"{root}/revisions/version={new}"))
-    (spark.createDataFrame(sorted(held.items()), DAYS_SCHEMA).coalesce(1)
-     .write.parquet(f"{root}/days/version={new}"))
-    return spark.read.schema(kept.schema).parquet(f"{root}/months/version={new}")
+    days = spark.createDataFrame(sorted(held.items()), "date date, commit string")
+    (kept.unionByName(fresh).unionByName(days, allowMissingColumns=True).select(*schema.names)
+     .coalesce(1).write.parquet(f"{root}/months/version={new}"))
+    return spark.read.schema(schema).parquet(f"{root}/months/version={new}").where(
+        "commit is null").drop("commit")
 
 
 def revisions(parts: DataFrame, spec: IndexSpec = DEFAULT_SPEC) -> DataFrame:

@@ -517,3 +517,23 @@ def run_stream_ingest(spark: SparkSession, tables: str, start: D = LANDING_START
     ls.start_stream_ingest(spark, listing, lines, state, start, today,
                            f"{state.root}/checkpoint").awaitTermination()
     return st.read_ledger(spark, state.ledger)
+
+
+def run_stream_daily_update(spark: SparkSession, tables: str, start: D = LANDING_START,
+                            first_run: dt.datetime = dt.datetime(2021, 7, 2, 13, 15, tzinfo=dt.timezone.utc),
+                            runs: int = 24) -> DataFrame:
+    """Days that a stream of daily runs committed onto the feed's history, and on which day each was.
+
+    The stream is stopped after every run and resumes from its checkpoint. A run sees the archives
+    that had landed by its time.
+    """
+    from tidemark.streaming import landing_stream as ls
+
+    files, lines = _landing(spark, tables)
+    state = _seeded(spark, tables)
+    clock = ls.run_clock(spark, first_run)
+    for _ in range(runs):
+        ls.start_clocked_update(
+            spark, clock, lambda now: files.where(F.col("modified_at") <= now), lines, state, start,
+            f"{state.root}/checkpoint", available_now=True).awaitTermination()
+    return ls.read_committed_days(spark, state, start)

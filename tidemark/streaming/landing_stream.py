@@ -10,6 +10,7 @@ idempotent, so a batch replayed after a restart changes nothing.
 "Today" is read when each batch starts (a fixed date, a callable, or by default the
 current UTC date), so a stream left running on a processing-time trigger moves its
 window forward day by day and takes a held-back day once a later batch finds it ready.
+``start_clocked_update`` runs at planned times whether or not anything has landed.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.ingest import Lines, StatePaths, ingest_increment, refresh_index
+from tidemark.plans.ingest import Lines, StatePaths, daily_update, ingest_increment, refresh_index
 from tidemark.sources.archives import (LISTING_SCHEMA, empty_files, lines_from_files,
                                        listing_from_files)
+from tidemark.sources.state import new_commit_id, read_ledger_winners
 from tidemark.spec import DEFAULT_SPEC, IndexSpec
 
 
@@ -90,6 +93,64 @@ def start_stream_ingest(spark: SparkSession, listing_stream: DataFrame, lines: L
     return _trigger(writer, available_now, interval).start()
 
 
+def run_clock(spark: SparkSession, first_run: dt.datetime,
+              every: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """A stream of planned runs, one row (``timestamp``) a batch: ``first_run``, then one every so often.
+
+    Batch n has the same time whenever it is run or repeated, so a run that comes late or again
+    sees its own day. For the wall clock use Spark's ``rate`` source instead.
+    """
+    return (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+            .option("startTimestamp", int(first_run.timestamp() * 1000))
+            .option("advanceMillisPerBatch", int(every.total_seconds() * 1000)).load())
+
+
+def runs_path(state: StatePaths) -> str:
+    return f"{state.root}/runs"
+
+
+def start_clocked_update(spark: SparkSession, clock: DataFrame, listing: Callable[[dt.datetime], DataFrame],
+                         lines: Lines, state: StatePaths, start: dt.date, checkpoint: str,
+                         spec: IndexSpec = DEFAULT_SPEC, available_now: bool = False,
+                         interval: str = "1 day") -> StreamingQuery:
+    """Start the daily update as a stream driven by a clock instead of by arrivals.
+
+    A day without an archive is given up once it is old enough, and the days held back behind it
+    follow, even if nothing lands that day. ``clock`` is a stream with a ``timestamp`` column (see
+    ``run_clock``); a batch's latest time, in UTC, is the time of its run. ``listing`` gives the
+    landing folder as it is at that time.
+
+    Each run writes store, ledger and index, and at last its own record. A run repeated after a
+    stop finds the days that it had committed in the ledger and leaves them as they are.
+    """
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.agg(F.unix_millis(F.max("timestamp"))).first()[0]
+        if latest is None:
+            return
+        now = dt.datetime.fromtimestamp(latest / 1000, dt.timezone.utc)
+        daily_update(spark, listing(now), lines, state, start, now.date(), spec)
+        record = spark.range(1).select(F.lit(now.date()).alias("committed_on"),
+                                       F.lit(new_commit_id()).alias("commit"))
+        record.write.mode("overwrite").parquet(f"{runs_path(state)}/batch_id={batch_id}")
+
+    writer = clock.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_committed_days(spark: SparkSession, state: StatePaths, start: dt.date) -> DataFrame:
+    """The ledger's days from ``start`` on, each with the day of the run that recorded it.
+
+    That is the first run whose record is younger than the day's commit. The window sees one row
+    a day and one a run.
+    """
+    runs = spark.read.parquet(runs_path(state)).select("commit", "committed_on")
+    days = read_ledger_winners(spark, state.ledger).where(F.col("date") >= start)
+    next_run = Window.orderBy("commit").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    both = days.unionByName(runs, allowMissingColumns=True).withColumn(
+        "committed_on", F.first("committed_on", ignorenulls=True).over(next_run))
+    return both.where("date is not null").select("date", "total_events", "status", "committed_on")
+
+
 LINES_SCHEMA = "file_name string, line_no long, line string, error string"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
