@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,7 +117,7 @@ def test_signature_tree_loses_no_similar_pair():
     sets = [np.unique(np.append(b[:rng.integers(100, 120)], rng.integers(0, 2**63, 3, dtype=np.uint64)))
             for b in base for _ in range(5)]
     sets.sort(key=len)
-    maps = np.frombuffer(b"".join(map(jaccard_join._bitmap, sets)), np.uint64).reshape(len(sets), -1)
+    maps = jaccard_join.same_width([jaccard_join.bitmap(s) for s in sets])
     tree = jaccard_join.SignatureTree(np.array([len(s) for s in sets]), maps, np.arange(len(sets)), 85)
     found = {(int(a), int(b)) for x, y in tree.pairs() for a, b in zip(x, y)}
     similar = {(a, b) for b in range(len(sets)) for a in range(b)
@@ -124,6 +125,39 @@ def test_signature_tree_loses_no_similar_pair():
     assert similar and similar <= found and len(found) < 1000
 
 
+@pytest.mark.parametrize("size", [7, 120, 5000])
+def test_a_block_returns_only_links_that_join_components(size):
+    """Chains of near copies, made up here, some of them just across a border of size classes."""
+    rng = np.random.default_rng(size)
+    sets = []
+    for _ in range(6):
+        now = rng.integers(0, 2**63, size, dtype=np.uint64)
+        for _ in range(8):
+            sets.append(np.unique(now))
+            now = np.append(now[size // 20:], rng.integers(0, 2**63, size // 15 + 1, dtype=np.uint64))
+    ids = np.arange(len(sets)) * 3
+    table = pa.table({"set_id": ids, "component": ids, "size": [len(s) for s in sets],
+                      "bitmap": [jaccard_join.bitmap(s) for s in sets]})
+    open_sets = jaccard_join.open_sets(table, 80)["set_id"].to_pylist()
+    links = jaccard_join.joining_links(pa.table({
+        "set_id": open_sets, "component": open_sets,
+        "elements": pa.array([sets[i // 3].view(np.int64) for i in open_sets], pa.list_(pa.int64()))}), 80)
+
+    def groups(pairs):
+        group = {int(i): int(i) for i in ids}
+        for a, b in pairs:
+            low, high = sorted((group[a], group[b]))
+            group = {k: low if g == high else g for k, g in group.items()}
+        return group
+
+    similar = [(3 * a, 3 * b) for b in range(len(sets)) for a in range(b)
+               if 100 * (n := len(np.intersect1d(sets[a], sets[b]))) >= 80 * (len(sets[a]) + len(sets[b]) - n)]
+    got = list(zip(links["a"].to_pylist(), links["b"].to_pylist()))
+    assert groups(got) == groups(similar)
+    assert 0 < len(got) == len(sets) - len(set(groups(similar).values()))
+    assert len(open_sets) <= len(sets)
+
+
 def test_connected_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 99)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.connected(links).collect()}

@@ -3,9 +3,11 @@
 Two sets x and y with a Jaccard similarity of 85 %, say, differ in at most 15/85 of the elements
 of either. Each set is cut into bins by element hash; a difference of d elements leaves all but d
 bins equal, so the first d + 1 bins of both sets, in any order common to all sets, have one in
-common. Sets that share such a bin form a block. Most members of a block are settled by one
-comparison with its smallest member. Blocks that still hold separate components are searched
-with a signature tree.
+common. Sets that share such a bin form a block.
+
+Large groups of near copies are joined first, by one comparison for each set and then one for
+each component. Every block that still holds separate components is searched with a signature
+tree, which compares what it cannot rule out and returns only links that join two components.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from tidemark.llm.components import connected
 from tidemark.llm.shared import saved, small_or_shuffled
 from tidemark.llm.words import mix, run_hashes, slices, word_hashes
 
-BITS = 1024
 FANOUT = 8
-BLOCK = 4096  # sets searched by one tree; larger blocks are cut and searched part by part
+# Sets and elements searched by one tree; larger blocks are cut and searched part by part.
+BLOCK = 4096
+BLOCK_ELEMENTS = 1 << 21
 HOT = 500  # bins held by more than one set in HOT come last in the common order
 
 
@@ -144,7 +147,7 @@ class SignatureTree:
             level, a, b = stack.pop()
             if len(a) > 1 << 14:
                 half = len(a) // 2
-                stack += [(level, a[:half], b[:half]), (level, a[half:], b[half:])]
+                stack += [(level, a[half:], b[half:]), (level, a[:half], b[:half])]
                 continue
             fits = self.possible(level, a, b)
             a, b = a[fits], b[fits]
@@ -157,22 +160,71 @@ class SignatureTree:
                 stack.append((level - 1, x[ok], y[ok]))
 
 
-def _search(block: pa.Table, share: int) -> pa.Table:
-    """Pairs of a block's sets that may be similar, from its signature tree."""
-    block = block.sort_by("size")
-    ids = block["set_id"].to_numpy()
-    bitmaps = np.frombuffer(b"".join(block["bitmap"].to_pylist()), np.uint64).reshape(len(ids), -1)
-    components = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
-    tree = SignatureTree(block["size"].to_numpy(), bitmaps, components, share)
-    found = [(ids[a], ids[b]) for a, b in tree.pairs()] or [(ids[:0], ids[:0])]
-    return pa.table({"a": np.concatenate([x for x, _ in found]),
-                     "b": np.concatenate([y for _, y in found])})
+def bitmap(elements: np.ndarray) -> bytes:
+    """One bit for each element. The width grows with the set's size class, so that a long text
+    leaves as many bits empty as a short one."""
+    width = max(64, 4 << len(elements).bit_length())
+    bits = np.zeros(width, np.uint8)
+    bits[(elements >> np.uint64(8)) % np.uint64(width)] = 1
+    return np.packbits(bits).tobytes()
 
 
-def _bitmap(elements: np.ndarray) -> bytes:
-    bits = np.zeros(BITS, np.uint8)
-    bits[(elements >> np.uint64(8)) % np.uint64(BITS)] = 1
-    return np.packbits(bits).tobytes()
+def same_width(bitmaps: list[bytes]) -> np.ndarray:
+    """The bitmaps as rows of one array, wider ones folded to the width of the narrowest."""
+    widths = np.array([len(b) for b in bitmaps])
+    words = widths.min() // 8
+    out = np.empty((len(bitmaps), words), np.uint64)
+    for width in np.unique(widths):
+        at = np.flatnonzero(widths == width)
+        rows = np.frombuffer(b"".join(bitmaps[i] for i in at), np.uint64)
+        out[at] = np.bitwise_or.reduce(rows.reshape(len(at), -1, words), axis=1)
+    return out
+
+
+def open_sets(block: pa.Table, share: int) -> pa.Table:
+    """The sets of a block that may be similar to one of another component, by bitmaps alone."""
+    block = block.sort_by("size")
+    components = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+    tree = SignatureTree(block["size"].to_numpy(), same_width(block["bitmap"].to_pylist()),
+                         components, share)
+    wanted = np.zeros(len(block), bool)
+    for a, b in tree.pairs():
+        wanted[a] = wanted[b] = True
+    return block.drop_columns(["size", "bitmap"]).filter(pa.array(wanted))
+
+
+def joining_links(block: pa.Table, share: int) -> pa.Table:
+    """Links between similar sets of a block that join its components, one less than sets at most."""
+    block = block.sort_by("set_id")
+    sets = [np.asarray(x.values).view(np.uint64) for x in block["elements"].combine_chunks()]
+    # The same order in every block, so that blocks with common members find the same links.
+    order = np.argsort([len(x) for x in sets], kind="stable")
+    sets = [sets[i] for i in order]
+    ids = block["set_id"].to_numpy()[order]
+    component = np.unique(block["component"].to_numpy()[order], return_inverse=True)[1]
+    sizes = np.array([len(x) for x in sets])
+    tree = SignatureTree(sizes, same_width([bitmap(x) for x in sets]), component.copy(), share)
+    distinct, number = np.unique(np.concatenate(sets), return_inverse=True)
+    numbers = np.split(number, np.cumsum(sizes)[:-1])
+    held = np.zeros(len(distinct), bool)
+    links = []
+    for left, right in tree.pairs():
+        by_left = np.argsort(left, kind="stable")
+        heads, starts = np.unique(left[by_left], return_index=True)
+        for a, others in zip(heads, np.split(right[by_left], starts[1:])):
+            others = others[component[others] != component[a]]
+            if not len(others):
+                continue
+            held[numbers[a]] = True
+            common = np.array([np.count_nonzero(held[numbers[b]]) for b in others])
+            held[numbers[a]] = False
+            similar = 100 * common >= share * (sizes[a] + sizes[others] - common)
+            for b in others[similar]:
+                if component[b] != component[a]:
+                    links.append((ids[a], ids[b]))
+                    component[component == component[b]] = component[a]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
 
 
 def _may_be_similar(pairs: DataFrame, holders: DataFrame, share: int) -> DataFrame:
@@ -180,12 +232,16 @@ def _may_be_similar(pairs: DataFrame, holders: DataFrame, share: int) -> DataFra
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.num_rows
-            maps = np.frombuffer(b"".join(batch["a_map"].to_pylist() + batch["b_map"].to_pylist()),
-                                 np.uint64).reshape(2 * n, -1)
-            sizes = np.concatenate((batch["a_size"].to_numpy(), batch["b_size"].to_numpy()))
-            tree = SignatureTree(sizes, maps, np.arange(2 * n), share)
-            fits = tree.possible(0, np.arange(n), np.arange(n, 2 * n))
+            maps = [batch[c].to_pylist() for c in ("a_map", "b_map")]
+            sizes = [batch[c].to_numpy() for c in ("a_size", "b_size")]
+            widths = np.array([min(len(x), len(y)) for x, y in zip(*maps)])
+            fits = np.zeros(batch.num_rows, bool)
+            for width in np.unique(widths):
+                at = np.flatnonzero(widths == width)
+                tree = SignatureTree(np.concatenate([s[at] for s in sizes]),
+                                     same_width([m[i] for m in maps for i in at]),
+                                     np.arange(2 * len(at)), share)
+                fits[at] = tree.possible(0, np.arange(len(at)), np.arange(len(at), 2 * len(at)))
             yield batch.select(["a", "b"]).filter(pa.array(fits))
 
     side = lambda x: holders.select(F.col("set_id").alias(x), F.col("size").alias(f"{x}_size"),
@@ -193,9 +249,8 @@ def _may_be_similar(pairs: DataFrame, holders: DataFrame, share: int) -> DataFra
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(test, "a bigint, b bigint")
 
 
-def _similar(pairs: DataFrame, holders: DataFrame, docs: DataFrame, words: int,
-             share: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, by their elements."""
+def _elements(wanted: DataFrame, holders: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The elements of the wanted sets, from one document that holds each: set_id, elements."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b)):
@@ -205,11 +260,18 @@ def _similar(pairs: DataFrame, holders: DataFrame, docs: DataFrame, words: int,
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                 ["set_id", "elements"])
 
+    owners = saved(wanted.distinct().join(holders, "set_id").select("doc_id"))
+    # A repeated doc_id may bring in other texts, and their sets, too.
+    return saved(docs.join(small_or_shuffled(owners), "doc_id", "left_semi").select("text")
+                 .mapInArrow(build, "set_id bigint, elements array<bigint>")
+                 .dropDuplicates(["set_id"]))
+
+
+def _similar(pairs: DataFrame, holders: DataFrame, docs: DataFrame, words: int,
+             share: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough, by their elements."""
     near = saved(_may_be_similar(pairs, holders, share))
-    wanted = saved(near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-                   .join(holders, "set_id").select("doc_id"))
-    sets = saved(docs.join(small_or_shuffled(wanted), "doc_id", "left_semi").select("text")
-                 .mapInArrow(build, "set_id bigint, elements array<bigint>"))
+    sets = _elements(near.select(F.explode(F.array("a", "b")).alias("set_id")), holders, docs, words)
     side = lambda x: sets.select(F.col("set_id").alias(x), F.col("elements").alias(f"{x}_elements"))
     common = F.size(F.array_intersect("a_elements", "b_elements"))
     union = F.size("a_elements") + F.size("b_elements") - common
@@ -217,6 +279,47 @@ def _similar(pairs: DataFrame, holders: DataFrame, docs: DataFrame, words: int,
                  .where(common * 100 >= union * share).select("a", "b"))
 
 
+def _grouped(holders: DataFrame, links: DataFrame) -> DataFrame:
+    """Every set with its component so far: set_id, size, component."""
+    groups = connected(links).withColumnRenamed("node", "set_id")
+    return saved(holders.select("set_id", "size").join(groups, "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id")))
+
+
+def _next_pairs(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each component, the pair (a, b) with another component that shares the most bins."""
+    side = lambda x: groups.select(F.col("set_id").alias(x), F.col("component").alias(f"{x}_group"))
+    return (met.join(side("a"), "a").join(side("b"), "b").where("a_group != b_group")
+            .groupBy("b_group").agg(F.max(F.struct("times", "a", "b")).alias("best"))
+            .select("best.a", "best.b"))
+
+
+def _search_blocks(members: DataFrame, groups: DataFrame, holders: DataFrame, docs: DataFrame,
+                   words: int, share: int) -> DataFrame:
+    """Links (a, b) that join the components left in any block, by signature trees."""
+    placed = members.select("bin", "set_id").join(groups, "set_id")
+    # Blocks with equal members count once.
+    blocks = (placed.groupBy("bin").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("elements"),
+        F.expr("bit_xor(xxhash64(set_id))").alias("who"))
+        .where("low != high").groupBy("who", "n", "elements").agg(F.min("bin").alias("bin"))
+        .select("bin", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("elements") / BLOCK_ELEMENTS))
+                .alias("parts")))
+    searched = (placed.join(blocks, "bin")
+                .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
+                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+                .select("bin", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
+                        "set_id", "component")
+                .join(holders.select("set_id", "size", "bitmap"), "set_id"))
+    left = saved(searched.groupBy("bin", "i", "j").applyInArrow(
+        lambda block: open_sets(block, share),
+        "bin bigint, i bigint, j bigint, set_id bigint, component bigint"))
+    sets = _elements(left.select("set_id"), holders, docs, words)
+    return saved(left.join(sets, "set_id").groupBy("bin", "i", "j").applyInArrow(
+        lambda block: joining_links(block, share), "a bigint, b bigint").distinct())
+
+
 def similar_documents(docs: DataFrame, words: int = 5, share: int = 80) -> DataFrame:
     """Every document with its group of near copies: doc_id, n_shingles, component_id.
 
@@ -236,7 +339,7 @@ def similar_documents(docs: DataFrame, words: int = 5, share: int = 80) -> DataF
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_id(s) for s in sets], pa.int64()),
-                 pa.array([_bitmap(s) for s in sets], pa.binary())],
+                 pa.array([bitmap(s) for s in sets], pa.binary())],
                 ["doc_id", "n_shingles", "set_id", "bitmap"])
 
     sizes = saved(docs.mapInArrow(
@@ -248,31 +351,18 @@ def similar_documents(docs: DataFrame, words: int = 5, share: int = 80) -> DataF
     rows = saved(_first_bins(docs, words, share))
     blocks = (rows.groupBy("bin").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last"))
               .where("head != last").select("bin", "head"))
-    members = saved(rows.join(blocks, "bin"))
-    tried = saved(members.where("set_id != head").select(
-        F.col("head").alias("a"), F.col("set_id").alias("b")).distinct())
-    links = _similar(tried, holders, docs, words, share)
-
-    # Blocks whose members are in more than one component; blocks with equal members count once.
-    parts = connected(links).withColumnRenamed("node", "set_id")
-    placed = members.select("bin", "set_id").distinct().join(parts, "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id"))
-    open_blocks = (placed.groupBy("bin").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(set_id))").alias("who"))
-        .where("low != high and n > 2").groupBy("who", "n").agg(F.min("bin").alias("bin")))
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-    searched = (placed.join(open_blocks, "bin").withColumn("parts", F.ceil(F.col("n") / BLOCK))
-                .withColumn("part", part)
-                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-                .select("bin", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
-                        "set_id", "component")
-                .join(holders.select("set_id", "size", "bitmap"), "set_id"))
-    more = (searched.groupBy("bin", "i", "j").applyInArrow(
-                lambda block: _search(block, share), "a bigint, b bigint")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    links = links.union(_similar(more, holders, docs, words, share))
+    members = saved(rows.join(blocks, "bin").distinct())
+    met = saved(members.where("set_id != head").groupBy(
+        F.col("head").alias("a"), F.col("set_id").alias("b")).agg(F.count(F.lit(1)).alias("times")))
+
+    first = saved(met.groupBy("b").agg(F.max(F.struct("times", "a")).alias("best"))
+                  .select("best.a", "b"))
+    links = _similar(first, holders, docs, words, share)
+    groups = _grouped(holders, links)
+    second = _next_pairs(met.join(first, ["a", "b"], "left_anti"), groups)
+    links = links.union(_similar(second, holders, docs, words, share))
+    groups = _grouped(holders, links)
+    links = links.union(_search_blocks(members, groups, holders, docs, words, share))
 
     groups = connected(links).withColumnRenamed("node", "set_id")
     named = holders.join(groups, "set_id", "left").withColumn(
