@@ -158,6 +158,13 @@ def test_a_block_returns_only_links_that_join_components(size):
     assert len(open_sets) <= len(sets)
 
 
+def test_line_removal_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(1, "a line held twice", "x", 5), (2, "a line held twice\nown", "y", 6)],
+                                 "doc_id long, text string, words string, bitmap int")
+    got = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(1, "a line held twice", "x", 5, 1, 0), (2, "own", "y", 6, 2, 1)]
+
+
 def test_connected_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 99)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.connected(links).collect()}

@@ -60,12 +60,12 @@ def dropped_line_bitmaps(docs: DataFrame, min_length: int = 10, spread: int = 64
     return sparse.select("doc_id", dense.alias("words"), "n_dropped")
 
 
-def _without_dropped(text: Column) -> Column:
+def _without_dropped(text: Column, bitmap: Column) -> Column:
     def stays(_: Column, i: Column) -> Column:
-        word = F.coalesce(F.get("words", F.floor(i / 64).cast("int")), F.lit(0).cast("bigint"))
+        word = F.coalesce(F.get(bitmap, F.floor(i / 64).cast("int")), F.lit(0).cast("bigint"))
         return F.getbit(word, i % 64) == 0
 
-    return F.when(F.col("words").isNull(), text).otherwise(
+    return F.when(bitmap.isNull(), text).otherwise(
         F.array_join(F.filter(F.split(text, "\n"), stays), "\n"))
 
 
@@ -75,12 +75,14 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
     Adds n_lines (before dropping) and n_dropped, replacing columns of those names. A text
     whose lines all go becomes empty; a NULL text becomes empty.
     """
-    base = docs.drop("n_lines", "n_dropped", "words")
-    bitmaps = dropped_line_bitmaps(docs, min_length).hint("shuffle_hash")
+    base = docs.drop("n_lines", "n_dropped")
+    bitmap = "bitmap" + "_" * max(map(len, docs.columns))  # longer than any name it could clash with
+    bitmaps = (dropped_line_bitmaps(docs, min_length).withColumnRenamed("words", bitmap)
+               .hint("shuffle_hash"))
     text = whole_text()
     n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     return (base.join(bitmaps, "doc_id", "left")
             .withColumns({"n_lines": n_lines.cast("bigint"),
                           "n_dropped": F.coalesce("n_dropped", F.lit(0)).cast("bigint"),
-                          "text": _without_dropped(text)})
+                          "text": _without_dropped(text, F.col(bitmap))})
             .select(*base.columns, "n_lines", "n_dropped"))
