@@ -165,6 +165,14 @@ def test_line_removal_keeps_columns_named_like_its_own(spark):
     assert [tuple(r) for r in got] == [(1, "a line held twice", "x", 5, 1, 0), (2, "own", "y", 6, 2, 1)]
 
 
+def test_url_hosts(spark):
+    hosts = {"http://[::1]/a": "[::1]", "https://u:p@[2001:DB8::2]:80/": "[2001:db8::2]",
+             "HTTP://A.Example.:8080?q": "a.example", "ftp://a.b/": "", "http:///x": ""}
+    got = spark.createDataFrame([(u,) for u in hosts], "url string").select(
+        "url", url_lists.url_host(F.col("url")).alias("host")).collect()
+    assert {r["url"]: r["host"] for r in got} == hosts
+
+
 def test_connected_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 99)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.connected(links).collect()}

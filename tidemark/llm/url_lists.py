@@ -26,8 +26,10 @@ def list_intervals(entries: DataFrame) -> DataFrame:
 
 
 def url_host(url: Column) -> Column:
-    """The host of an absolute http(s) URL in lower case without user, port or final dot."""
-    host = F.regexp_extract(F.btrim(url), r"^(?i:https?)://(?:[^/?#@]*@)?([^/?#:@]+)", 1)
+    """The host of an absolute http(s) URL in lower case without user, port or final dot.
+
+    An IPv6 address keeps its brackets."""
+    host = F.regexp_extract(F.btrim(url), r"^(?i:https?)://(?:[^/?#@]*@)?(\[[^\]/?#@]*\]|[^/?#:@]+)", 1)
     return F.rtrim(F.lower(host), F.lit("."))
 
 
