@@ -297,6 +297,40 @@ def test_quality_rejects_shouting_and_keeps_held_out_prose(spark):
     assert not kept & set(range(200, 220))
 
 
+def test_quality_learns_from_every_trusted_text(spark):
+    # Made-up prose; every trusted text has words of its own and is the only one in its language.
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdeé", k=4)) for _ in range(9)) for _ in range(12)]
+    rows = [(i, t, f"l{i}") for i, t in enumerate(texts)] + [(20, texts[4][:25] + "zz", "l4"), (21, None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r for r in quality.judge(
+        frame, spark.range(12).withColumnRenamed("id", "doc_id")).collect()}
+
+    runs = lambda t: [(b"\n" * 4 + t.encode() + b"\n")[i:i + 5] for i in range(len(t.encode()) + 1)]
+    counts = [Counter(run for t in texts for run in runs(t))]
+    for _ in range(4):
+        counts.insert(0, Counter(run[1:] for run in counts[0]))
+
+    def probability(run):
+        if not run:
+            return 1 / 256
+        c = counts[len(run) - 1]
+        n = [sum(v == i for v in c.values()) for i in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+        cut = [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) if n[i - 1] else 0.5 for i in (1, 2, 3)]
+        after = [v for k, v in c.items() if k[:-1] == run[:-1]]
+        if not after:
+            return probability(run[1:])
+        less = lambda v: cut[min(v, 3) - 1]
+        own = c[run] - less(c[run]) if run in c else 0
+        return (own + sum(map(less, after)) * probability(run[1:])) / sum(after)
+
+    for i, text, _ in rows:
+        logs = [np.log(probability(run)) for run in runs(text or "")]
+        assert got[i]["perplexity"] == pytest.approx(np.exp(-np.mean(logs)))
+    assert len({got[i]["threshold"] for i in range(12)}) == 12
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for df in (exact_dedup.exact_copies(none), line_dedup.drop_repeated_lines(none),

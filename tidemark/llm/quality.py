@@ -8,7 +8,6 @@ of documents hold, so neither the model nor the corpus has to fit one machine.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from tidemark.llm.shared import saved, small_or_shuffled
 from tidemark.llm.words import slices, text_bytes
 
 ORDER = 5
-TRAIN_BYTES = 8_000_000
+BOTH = 2  # the model of both halves of the trusted texts; 0 and 1 are those of one half
 EDGE = 10  # the line feed stands before and after every text
 
 
@@ -43,57 +42,54 @@ def byte_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (p for b in batches for p in slices(b)):
-        runs, times = np.unique(byte_runs(part["text"])[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(times)], ["run", "times"])
+        runs, text = byte_runs(part["text"])
+        runs, times = np.unique(runs << 1 | part["half"].to_numpy()[text], return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(runs & 1), pa.array(runs >> 1), pa.array(times)], ["half", "run", "times"])
 
 
-def training_ids(docs: DataFrame, trusted: DataFrame, most_bytes: int = TRAIN_BYTES) -> DataFrame:
-    """Half of the trusted documents, at most ``most_bytes`` per language, picked by a hash.
+def kneser_ney(texts: DataFrame) -> list[list[tuple[DataFrame, DataFrame]]]:
+    """Three models of texts that have a ``half``, 0 or 1: of either half, and of all texts.
 
-    This bounded sample of labelled rows is all that the model learns from; the other trusted
-    documents set the thresholds.
-    """
-    sizes = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"),
-                        F.octet_length("text").alias("bytes"))
-    sizes = saved(sizes.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi"))
-    total = sizes.groupBy("lang").agg(F.sum("bytes").alias("total"))
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    return saved(sizes.join(total, "lang")
-                 .where((chance * F.col("total") < most_bytes) & (chance < 0.5))
-                 .select("doc_id").distinct())
-
-
-def kneser_ney(texts: DataFrame) -> list[DataFrame]:
-    """Model tables by order, 1 to ORDER: run, share, rest.
+    A model has tables by order, 1 to ORDER: run, share, rest.
 
     ``share`` is the discounted probability of the run's last byte after the bytes before it;
     ``rest`` is what the run, as a context, leaves to the next shorter one. The longest runs are
     counted as they occur, shorter ones by how many different bytes stand before them.
     """
-    counts = [saved(texts.mapInArrow(_count_runs, "run bigint, times bigint")
-                    .groupBy("run").agg(F.sum("times").alias("times")))]
+    halves = [F.coalesce(F.sum(F.when(F.col("half") == h, F.col("times"))), F.lit(0)) for h in (0, 1)]
+    counts = [saved(texts.select("half", "text").mapInArrow(
+        _count_runs, "half bigint, run bigint, times bigint").groupBy("run").agg(
+        F.array(*halves, halves[0] + halves[1]).alias("times")).select(
+        "run", F.posexplode("times").alias("model", "times")).where("times > 0"))]
     for order in range(ORDER - 1, 0, -1):
         shorter = F.col("run").bitwiseAND(F.lit((1 << 8 * order) - 1))
-        counts.insert(0, saved(counts[0].groupBy(shorter.alias("run")).agg(
+        counts.insert(0, saved(counts[0].groupBy("model", shorter.alias("run")).agg(
             F.count(F.lit(1)).alias("times"))))
-    tables, rest = [], None
-    for order, runs in enumerate(counts, 1):
-        seen = dict(runs.where("times <= 4").groupBy("times").count().collect())
-        n = [seen.get(i, 0) for i in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
-        cut = [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) if n[i - 1] else 0.5
-               for i in (1, 2, 3)]
-        discount = (F.when(F.col("times") == 1, cut[0]).when(F.col("times") == 2, cut[1])
-                    .otherwise(cut[2]))
-        context = F.shiftright("run", 8)
-        totals = runs.groupBy(context.alias("context")).agg(
-            F.sum("times").alias("total"), F.sum(discount).alias("held_back"))
-        shares = (runs.withColumn("context", context).join(totals, "context")
-                  .select("run", ((F.col("times") - discount) / F.col("total")).alias("share")))
-        rest = totals.select(F.col("context").alias("run"),
-                             (F.col("held_back") / F.col("total")).alias("rest"))
-        tables.append((shares, rest))
-    return tables
+    models = [[] for _ in range(BOTH + 1)]
+    for runs in counts:
+        seen = {(r["model"], r["times"]): r["count"] for r in
+                runs.where("times <= 4").groupBy("model", "times").count().collect()}
+        for i, tables in enumerate(models):
+            tables.append(_shares(runs.where(F.col("model") == i).drop("model"),
+                                  [seen.get((i, times), 0) for times in range(1, 5)]))
+    return models
+
+
+def _shares(runs: DataFrame, n: list[int]) -> tuple[DataFrame, DataFrame]:
+    """The tables of one order; ``n`` has the number of runs counted once, twice, up to 4 times."""
+    y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+    cut = [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) if n[i - 1] else 0.5
+           for i in (1, 2, 3)]
+    discount = (F.when(F.col("times") == 1, cut[0]).when(F.col("times") == 2, cut[1])
+                .otherwise(cut[2]))
+    context = F.shiftright("run", 8)
+    totals = runs.groupBy(context.alias("context")).agg(
+        F.sum("times").alias("total"), F.sum(discount).alias("held_back"))
+    shares = (runs.withColumn("context", context).join(totals, "context")
+              .select("run", ((F.col("times") - discount) / F.col("total")).alias("share")))
+    return shares, totals.select(F.col("context").alias("run"),
+                                 (F.col("held_back") / F.col("total")).alias("rest"))
 
 
 def _log_probabilities(runs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
@@ -145,23 +141,24 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99,
           slack: float = 1.1) -> DataFrame:
     """Rejects documents whose perplexity is above their language's threshold.
 
-    The threshold is ``slack`` times the ``quantile`` of the perplexities of all trusted
-    documents in that language that the model has not seen. A language without trusted documents takes the largest
-    threshold; without any trusted document nothing is rejected. ``trusted`` has a doc_id
-    column. Rows with equal ids are judged one by one.
+    The model learns from every trusted document. The threshold is ``slack`` times the
+    ``quantile`` of the perplexities of all trusted documents in that language, each under a
+    model of the half of them that it is not in; equal texts are in the same half. A language
+    without trusted documents takes the largest threshold; without any trusted document nothing
+    is rejected. ``trusted`` has a doc_id column. Rows with equal ids are judged one by one.
 
     Returns doc_id, lang, perplexity, threshold, kept.
     """
-    learned = training_ids(docs, trusted)
-    model = kneser_ney(docs.join(small_or_shuffled(learned), "doc_id", "left_semi").select(
-        whole_text().alias("text")))
-    scored = saved(perplexities(docs, model))
-    limits = (scored.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
-              .join(learned, "doc_id", "left_anti")
-              .groupBy("lang").agg((F.percentile_approx("perplexity", quantile, 10_000)
-                                    * slack).alias("threshold")))
+    ids = small_or_shuffled(saved(trusted.select("doc_id").distinct()))
+    good = docs.join(ids, "doc_id", "left_semi").select(
+        "doc_id", "lang", whole_text().alias("text")).withColumn(
+        "half", F.pmod(F.xxhash64("text"), F.lit(2)))
+    *halves, whole = kneser_ney(good)
+    unseen = [perplexities(good.where(F.col("half") == h), halves[1 - h]) for h in (0, 1)]
+    limits = saved(unseen[0].union(unseen[1]).groupBy("lang").agg(
+        (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold")))
     highest = limits.agg(F.max("threshold")).first()[0]
     threshold = F.coalesce("threshold", F.lit(highest).cast("double"))
-    return scored.join(F.broadcast(limits), "lang", "left").select(
+    return perplexities(docs, whole).join(F.broadcast(limits), "lang", "left").select(
         "doc_id", "lang", "perplexity", threshold.alias("threshold"),
         F.coalesce(F.col("perplexity") <= threshold, F.lit(True)).alias("kept"))
