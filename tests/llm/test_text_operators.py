@@ -331,6 +331,19 @@ def test_quality_learns_from_every_trusted_text(spark):
     assert len({got[i]["threshold"] for i in range(12)}) == 12
 
 
+def test_repeated_starts():
+    rng = np.random.default_rng(5)
+    for length in (1, 5, 8, 13, 40):
+        for letters in (1, 2, 3):
+            text = rng.integers(97, 97 + letters, 300).astype(np.uint8)
+            text[[40, 41, 170, 299]] = repeats.BREAK
+            runs = [text[i:i + length].tobytes() for i in range(300)]
+            whole = [len(r) == length and b"\xff" not in r for r in runs]
+            seen = Counter(r for r, w in zip(runs, whole) if w)
+            assert repeats.repeated_starts(text, length).tolist() == [
+                w and seen[r] > 1 for r, w in zip(runs, whole)]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for df in (exact_dedup.exact_copies(none), line_dedup.drop_repeated_lines(none),

@@ -3,8 +3,8 @@
 Every 200-byte window has an anchor, the 64-byte run with the smallest hash in it, so equal
 windows have equal anchors. Consecutive windows with one anchor form a stretch. Stretches with
 equal bytes are repeats as a whole. Different stretches with equal anchors are compared in
-bounded blocks: a Burrows-Wheeler transform of the block is extended backwards, breadth first,
-which yields the common prefixes of neighbouring suffixes by increasing length and stops at 200.
+bounded blocks: the block's suffixes are sorted by their first 200 bytes, so that equal windows
+become neighbours.
 """
 
 from __future__ import annotations
@@ -74,65 +74,45 @@ def stretches(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, ...]:
             content.view(np.int64))
 
 
-def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Suffixes sorted by their first 256 bytes at least."""
-    padded = np.append(text, np.full(8, BREAK, np.uint8)).astype(np.uint64)
-    key = np.zeros(len(text), np.uint64)
-    for j in range(8):
-        key = (key << np.uint64(8)) | padded[j:j + len(text)]
-    width = 8
-    while True:
-        order = np.argsort(key, kind="stable")
-        new = np.diff(key[order], prepend=key[order[:1]]) != 0
-        rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(new)
-        if width >= 256 or new.sum() == len(text) - 1:
-            return order
-        after = np.zeros(len(text), np.uint64)
-        after[:-width] = rank[width:] + np.uint64(1) if len(text) > width else 0
-        key = (rank << np.uint64(32)) | after
-        width *= 2
-
-
 def repeated_starts(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Whether the ``length`` bytes from each position on occur at another position too.
 
-    The text ends with BREAK; strings that hold a BREAK are not judged.
+    The text ends with BREAK; strings that hold a BREAK are not judged and count as single.
 
-    An interval of sorted suffixes holds all that start with one string. Going one byte to the
-    left in the text turns it into the intervals of the strings one byte longer. The end of an
-    interval of strings of length l, when first seen, is where neighbouring suffixes share l - 1
-    bytes. Every end is seen once, so the work follows the text's length. Ends not seen up to
-    ``length`` separate suffixes that share at least so much.
+    Suffixes are sorted by their first 8 bytes, then by twice as many from the order so far, up
+    to ``length``. A suffix leaves once no other shares the bytes compared, or a BREAK is
+    reached; its place in the order stays, as longer strings are ranked by the places of their
+    two ends.
     """
     n = len(text)
-    order = suffix_order(text)
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
-    previous = order - 1  # the transform: the byte before each suffix, and where that leads
-    byte, leads = text[previous], place[previous]
-    seen = np.zeros(n + 1, bool)
-    seen[[0, n]] = True
-    low, high = np.zeros(1, np.int64), np.full(1, n)
-    for _ in range(length):
-        size = high - low
-        owner = np.repeat(np.arange(len(low)), size)
-        inside = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size) + low[owner]
-        group = owner * 256 + byte[inside]
-        by = np.argsort(group, kind="stable")
-        group, to = group[by], leads[inside[by]]
-        first = np.flatnonzero(np.diff(group, prepend=-1))
-        if not len(first):
-            break
-        low, high = np.minimum.reduceat(to, first), np.maximum.reduceat(to, first) + 1
-        fresh = ~seen[high] | (high == n) & (high - low > 1)
-        low, high = low[fresh], high[fresh]
-        seen[high] = True
-    shared = ~seen[1:n]
-    twice = np.zeros(n, bool)
-    twice[order[1:]] |= shared
-    twice[order[:-1]] |= shared
-    return twice
+    ends = np.flatnonzero(text == BREAK)
+    left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(n)
+    width = min(8, length)
+    open_ = np.flatnonzero(left >= width)
+    key = np.zeros(len(open_), np.uint64)
+    for j in range(width):
+        key = (key << np.uint64(8)) | text[open_ + j]
+    place = np.zeros(n, np.uint64)
+    while True:
+        order = np.argsort(key)
+        open_, key = open_[order], key[order]
+        new = np.diff(key, prepend=~key[:1]) != 0
+        first = np.flatnonzero(new)
+        size = np.diff(first, append=len(key))
+        # Places within a group of equal shorter strings start at the group's own place.
+        before = place[open_]
+        group = np.flatnonzero(np.diff(before, prepend=~before[:1]) != 0)
+        start = np.repeat(group, np.diff(group, append=len(key)))
+        place[open_] = before + (np.repeat(first, size) - start).astype(np.uint64)
+        open_ = open_[np.repeat(size > 1, size)]
+        if width == length:
+            twice = np.zeros(n, bool)
+            twice[open_] = True
+            return twice
+        step = min(width, length - width)
+        width += step
+        open_ = open_[left[open_] >= width]
+        key = (place[open_] << np.uint64(32)) | place[open_ + step]
 
 
 def _runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
