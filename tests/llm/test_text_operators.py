@@ -331,6 +331,18 @@ def test_quality_learns_from_every_trusted_text(spark):
     assert len({got[i]["threshold"] for i in range(12)}) == 12
 
 
+def test_quality_works_in_steps_with_small_plans(spark, monkeypatch, capsys):
+    steps, saved = [], quality.saved
+    monkeypatch.setattr(quality, "saved", lambda df: steps.append(df) or saved(df))
+    frame = spark.createDataFrame([(1, "made up", "en"), (2, "other text", None)], "doc_id long, text string, lang string")
+    steps.append(quality.judge(frame, frame.select("doc_id")))
+    capsys.readouterr()
+    for step in steps:
+        step.explain()
+        # Every model table is joined once, for all models together, and the texts twice at most.
+        assert capsys.readouterr().out.count("Join ") <= 2 * quality.ORDER + 2
+
+
 def test_repeated_starts():
     rng = np.random.default_rng(5)
     for length in (1, 5, 8, 13, 40):

@@ -20,7 +20,8 @@ from tidemark.llm.shared import saved, small_or_shuffled
 from tidemark.llm.words import slices, text_bytes
 
 ORDER = 5
-BOTH = 2  # the model of both halves of the trusted texts; 0 and 1 are those of one half
+MODELS = range(3)  # of the first half of the trusted texts, of the second half, and of both
+BOTH = MODELS[-1]
 EDGE = 10  # the line feed stands before and after every text
 
 
@@ -30,111 +31,133 @@ def byte_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, borders = text_bytes(texts)
     pad = ORDER - 1
     padded = np.insert(data, np.repeat(borders[:-1], pad), EDGE)
-    padded = np.append(padded, np.full(pad, EDGE, np.uint8)).astype(np.int64)
+    padded = np.append(padded, np.full(8, EDGE, np.uint8))
+    # Eight bytes from every place on, of which the first ORDER stay.
+    runs = np.ndarray(len(padded) - 8, ">u8", padded, strides=(1,)) >> np.uint64(64 - 8 * ORDER)
     # The next text's first padding byte is this text's end, so each text has size + 1 runs.
-    runs = sum(padded[j:len(padded) - pad + j] << (8 * (pad - j)) for j in range(ORDER))
-    sizes = np.diff(borders)
-    text = np.repeat(np.arange(len(sizes)), sizes + pad)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(sizes + pad) - sizes - pad, sizes + pad)
-    inside = place <= sizes[text]
-    return runs[:len(text)][inside], text[inside]
+    inside = np.ones(len(runs), bool)
+    ends = borders[1:] + pad * np.arange(1, len(borders))
+    inside[ends[:, None] - np.arange(1, pad)] = False
+    return runs[inside].astype(np.int64), np.repeat(np.arange(len(texts)), np.diff(borders) + 1)
+
+
+def distinct_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in rising order, and how often each occurs."""
+    return np.unique(runs, return_counts=True)
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (p for b in batches for p in slices(b)):
         runs, text = byte_runs(part["text"])
-        runs, times = np.unique(runs << 1 | part["half"].to_numpy()[text], return_counts=True)
+        runs, times = distinct_runs(runs << 1 | part["half"].to_numpy()[text])
         yield pa.RecordBatch.from_arrays(
             [pa.array(runs & 1), pa.array(runs >> 1), pa.array(times)], ["half", "run", "times"])
 
 
-def kneser_ney(texts: DataFrame) -> list[list[tuple[DataFrame, DataFrame]]]:
+def kneser_ney(texts: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
     """Three models of texts that have a ``half``, 0 or 1: of either half, and of all texts.
 
-    A model has tables by order, 1 to ORDER: run, share, rest.
+    They share their tables, two for each order from 1 to ORDER, with a column for every model:
+
+    - run, share0 to share2: the discounted count of the run's last byte after the bytes before it
+    - context, total0 to total2, rest0 to rest2: the count of all bytes after a context, and what
+      the discounts leave to the next shorter context
 
-    ``share`` is the discounted probability of the run's last byte after the bytes before it;
-    ``rest`` is what the run, as a context, leaves to the next shorter one. The longest runs are
-    counted as they occur, shorter ones by how many different bytes stand before them.
+    The longest runs are counted as they occur, shorter ones by how many different bytes stand
+    before them.
     """
     halves = [F.coalesce(F.sum(F.when(F.col("half") == h, F.col("times"))), F.lit(0)) for h in (0, 1)]
     counts = [saved(texts.select("half", "text").mapInArrow(
         _count_runs, "half bigint, run bigint, times bigint").groupBy("run").agg(
-        F.array(*halves, halves[0] + halves[1]).alias("times")).select(
-        "run", F.posexplode("times").alias("model", "times")).where("times > 0"))]
+        *[n.alias(f"times{m}") for m, n in enumerate([*halves, halves[0] + halves[1]])]))]
     for order in range(ORDER - 1, 0, -1):
-        shorter = F.col("run").bitwiseAND(F.lit((1 << 8 * order) - 1))
-        counts.insert(0, saved(counts[0].groupBy("model", shorter.alias("run")).agg(
-            F.count(F.lit(1)).alias("times"))))
-    models = [[] for _ in range(BOTH + 1)]
-    for runs in counts:
-        seen = {(r["model"], r["times"]): r["count"] for r in
-                runs.where("times <= 4").groupBy("model", "times").count().collect()}
-        for i, tables in enumerate(models):
-            tables.append(_shares(runs.where(F.col("model") == i).drop("model"),
-                                  [seen.get((i, times), 0) for times in range(1, 5)]))
-    return models
-
-
-def _shares(runs: DataFrame, n: list[int]) -> tuple[DataFrame, DataFrame]:
-    """The tables of one order; ``n`` has the number of runs counted once, twice, up to 4 times."""
-    y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
-    cut = [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) if n[i - 1] else 0.5
-           for i in (1, 2, 3)]
-    discount = (F.when(F.col("times") == 1, cut[0]).when(F.col("times") == 2, cut[1])
-                .otherwise(cut[2]))
-    context = F.shiftright("run", 8)
-    totals = runs.groupBy(context.alias("context")).agg(
-        F.sum("times").alias("total"), F.sum(discount).alias("held_back"))
-    shares = (runs.withColumn("context", context).join(totals, "context")
-              .select("run", ((F.col("times") - discount) / F.col("total")).alias("share")))
-    return shares, totals.select(F.col("context").alias("run"),
-                                 (F.col("held_back") / F.col("total")).alias("rest"))
-
-
-def _log_probabilities(runs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Adds ``logp``, the natural log probability of each run's last byte, order by order."""
-    p: Column = F.lit(1 / 256)
-    for order, (shares, rest) in enumerate(model, 1):
-        run = F.col("run").bitwiseAND(F.lit((1 << 8 * order) - 1))
-        runs = (runs.withColumns({"key": run, "context": F.shiftright(run, 8), "p": p})
+        counts.insert(0, saved(counts[0].groupBy(_last_bytes(order).alias("run")).agg(
+            *[F.count_if(F.col(f"times{m}") > 0).alias(f"times{m}") for m in MODELS])))
+    return [_discounted(runs) for runs in counts]
+
+
+def _last_bytes(order: int) -> Column:
+    return F.col("run").bitwiseAND(F.lit((1 << 8 * order) - 1))
+
+
+def _discounted(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two tables of one order."""
+    seen = runs.agg(*[F.count_if(F.col(f"times{m}") == i) for m in MODELS for i in range(1, 5)]).first()
+    cuts = []
+    for m in MODELS:
+        n = seen[4 * m:4 * m + 4]  # how many runs were counted once, twice, up to 4 times
+        y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+        cut = [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) if n[i - 1] else 0.5
+               for i in (1, 2, 3)]
+        times = F.col(f"times{m}")
+        cuts.append(F.when(times == 0, 0.0).when(times == 1, cut[0]).when(times == 2, cut[1])
+                    .otherwise(cut[2]))
+    shares = runs.select("run", *[(F.col(f"times{m}") - cuts[m]).alias(f"share{m}") for m in MODELS])
+    return shares, runs.groupBy(F.shiftright("run", 8).alias("context")).agg(
+        *[F.sum(f"times{m}").alias(f"total{m}") for m in MODELS],
+        *[F.sum(cuts[m]).alias(f"rest{m}") for m in MODELS])
+
+
+def _log_probabilities(runs: DataFrame, tables: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Adds ``logp0`` to ``logp2``, the natural log probability of each run's last byte under
+    every model, order by order."""
+    runs = runs.select("run", *[F.lit(1 / 256).alias(f"p{m}") for m in MODELS])
+    for order, (shares, contexts) in enumerate(tables, 1):
+        runs = (runs.withColumns({"key": _last_bytes(order), "context": F.shiftright(_last_bytes(order), 8)})
                 .join(shares.withColumnRenamed("run", "key"), "key", "left")
-                .join(rest.withColumnRenamed("run", "context"), "context", "left"))
-        p = F.coalesce("share", F.lit(0.0)) + F.coalesce("rest", F.lit(1.0)) * F.col("p")
-        runs = runs.select("run", p.alias("p"))
-        p = F.col("p")
-    return runs.select("run", F.log("p").alias("logp"))
+                .join(contexts, "context", "left"))
+        # A context that a model has not seen leaves everything to the next shorter one.
+        runs = runs.select("run", *[
+            F.when(F.col(f"total{m}") > 0, (F.coalesce(f"share{m}", F.lit(0.0)) + F.col(f"rest{m}")
+                                            * F.col(f"p{m}")) / F.col(f"total{m}"))
+            .otherwise(F.col(f"p{m}")).alias(f"p{m}") for m in MODELS])
+    return runs.select("run", *[F.log(f"p{m}").alias(f"logp{m}") for m in MODELS])
 
 
-def perplexities(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Per document the perplexity per byte of its whole text: doc_id, lang, perplexity.
+def perplexities(docs: DataFrame, tables: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Per document the perplexity per byte of its whole text: doc_id, lang, perplexity, unseen.
 
-    An empty or NULL text has the end alone. NULL languages become the empty string.
+    ``perplexity`` is that under the model of all trusted texts. Documents with a ``half`` also
+    get ``unseen``, that under the model of the other half; it is NULL for the others. An empty
+    or NULL text has the end alone. NULL languages become the empty string.
     """
     blocks = packed_blocks(docs.select(
-        F.col("doc_id").cast("bigint"), F.coalesce("lang", F.lit("")).alias("lang"), "text"))
+        F.col("doc_id").cast("bigint"), F.coalesce("lang", F.lit("")).alias("lang"), "text", "half"))
 
     def distinct(block: pa.Table) -> pa.Table:
-        parts = [np.unique(byte_runs(p["text"])[0]) for p in unpacked(block)]
-        runs = np.unique(np.concatenate(parts))
+        parts = [distinct_runs(byte_runs(p["text"])[0])[0] for p in unpacked(block)]
+        runs = distinct_runs(np.concatenate(parts))[0]
         return pa.table({"block": pa.repeat(block["block"][0], len(runs)), "run": runs})
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        runs = known["run"].to_numpy()
-        order = np.argsort(runs)
-        runs, logp = runs[order], known["logp"].to_numpy()[order]
-        out = []
-        for part in unpacked(block):
-            own, text = byte_runs(part["text"])
-            total = np.bincount(text, logp[np.searchsorted(runs, own)], part.num_rows)
-            out.append(pa.table({"doc_id": part["doc_id"], "lang": part["lang"], "perplexity":
-                                 np.exp(-total / np.bincount(text, minlength=part.num_rows))}))
-        return pa.concat_tables(out)
-
-    needed = blocks.groupBy("block").applyInArrow(distinct, "block int, run bigint")
-    known = _log_probabilities(needed.select("run").distinct(), model)
+        order = np.argsort(known["run"].to_numpy())
+        runs = known["run"].to_numpy()[order]
+        logp = np.stack([known[f"logp{m}"].to_numpy()[order] for m in MODELS])
+        return pa.concat_tables(_scored(part, runs, logp) for part in unpacked(block))
+
+    # Saved, as it is read twice: for the distinct runs of all blocks, and block by block.
+    needed = saved(blocks.groupBy("block").applyInArrow(distinct, "block int, run bigint"))
+    known = saved(_log_probabilities(needed.select("run").distinct(), tables))
     return blocks.groupBy("block").cogroup(needed.join(known, "run").groupBy("block")).applyInArrow(
-        score, "doc_id bigint, lang string, perplexity double")
+        score, "doc_id bigint, lang string, perplexity double, unseen double")
+
+
+def _scored(part: pa.RecordBatch, runs: np.ndarray, logp: np.ndarray) -> pa.Table:
+    """Perplexities of some documents; ``logp`` has a row for each model, by the sorted ``runs``."""
+    own, text = byte_runs(part["text"])
+    # Sorted by run, each different run is looked up once. Runs take 40 bits, texts the other 24.
+    pairs = np.sort(own.astype(np.uint64) << np.uint64(24) | text.astype(np.uint64))
+    text = (pairs & np.uint64((1 << 24) - 1)).astype(np.int64)
+    own, times = distinct_runs((pairs >> np.uint64(24)).astype(np.int64))
+    at = np.repeat(np.searchsorted(runs, own), times)
+    sizes = np.bincount(text, minlength=part.num_rows)
+    half = part["half"].fill_null(-1).to_numpy()
+    trusted = half[text] >= 0
+    other = np.bincount(text[trusted], logp[1 - half[text[trusted]], at[trusted]], part.num_rows)
+    return pa.table({
+        "doc_id": part["doc_id"], "lang": part["lang"],
+        "perplexity": np.exp(-np.bincount(text, logp[BOTH][at], part.num_rows) / sizes),
+        "unseen": pa.array(np.exp(-other / sizes), mask=half < 0)})
 
 
 def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99,
@@ -149,16 +172,14 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99,
 
     Returns doc_id, lang, perplexity, threshold, kept.
     """
-    ids = small_or_shuffled(saved(trusted.select("doc_id").distinct()))
-    good = docs.join(ids, "doc_id", "left_semi").select(
-        "doc_id", "lang", whole_text().alias("text")).withColumn(
-        "half", F.pmod(F.xxhash64("text"), F.lit(2)))
-    *halves, whole = kneser_ney(good)
-    unseen = [perplexities(good.where(F.col("half") == h), halves[1 - h]) for h in (0, 1)]
-    limits = saved(unseen[0].union(unseen[1]).groupBy("lang").agg(
-        (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold")))
+    ids = small_or_shuffled(saved(trusted.select("doc_id").distinct().withColumn("good", F.lit(True))))
+    docs = docs.select("doc_id", "lang", whole_text().alias("text")).join(ids, "doc_id", "left").withColumn(
+        "half", F.when(F.col("good"), F.pmod(F.xxhash64("text"), F.lit(2))))
+    scored = saved(perplexities(docs, kneser_ney(docs.where("good"))))
+    limits = scored.where("unseen is not null").groupBy("lang").agg(
+        (F.percentile_approx("unseen", quantile, 10_000) * slack).alias("threshold"))
     highest = limits.agg(F.max("threshold")).first()[0]
     threshold = F.coalesce("threshold", F.lit(highest).cast("double"))
-    return perplexities(docs, whole).join(F.broadcast(limits), "lang", "left").select(
+    return scored.join(F.broadcast(limits), "lang", "left").select(
         "doc_id", "lang", "perplexity", threshold.alias("threshold"),
         F.coalesce(F.col("perplexity") <= threshold, F.lit(True)).alias("kept"))
